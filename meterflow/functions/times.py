@@ -49,8 +49,9 @@ def hour_start(t: Column) -> Column:
 
 
 def utc_day(t: Column) -> Column:
-    """UTC calendar date holding epoch-second time t."""
-    return F.to_date(F.timestamp_seconds(floor_to(whole_seconds(t), 86400)))
+    """UTC calendar date holding epoch-second time t, whatever the session time zone."""
+    sec = whole_seconds(t)
+    return F.date_from_unix_date(((sec - F.pmod(sec, F.lit(86400))) / 86400).cast("int"))
 
 
 def epoch_to_timestamp(t: Column) -> Column:

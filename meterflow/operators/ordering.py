@@ -42,10 +42,18 @@ def key_columns(keys: Sequence[str]) -> list[tuple[str, Column]]:
     return out
 
 
-def with_buckets(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int) -> tuple[DataFrame, list[str], list[str]]:
-    """Add the NULL-safe key columns and the time bucket; return (df, series cols, series+bucket cols)."""
+def time_bucket(time_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """Bucket of an epoch-seconds column: the start of its fixed-width interval."""
+    return floor_to(whole_seconds(F.col(time_col)), bucket_seconds)
+
+
+def with_buckets(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str], list[str]]:
+    """Add the NULL-safe key columns and the bucket; return (df, series cols, series+bucket cols).
+
+    The bucket must not decrease along the series order.
+    """
     kcols = key_columns(keys)
-    out = df.select("*", *[c.alias(n) for n, c in kcols], floor_to(whole_seconds(F.col(time_col)), bucket_seconds).alias("_bucket"))
+    out = df.select("*", *[c.alias(n) for n, c in kcols], bucket.alias("_bucket"))
     series = [n for n, _ in kcols]
     return out, series, series + ["_bucket"]
 
@@ -64,6 +72,8 @@ def neighbours(
     next_time: bool = True,
     known_before: bool = True,
     known_after: bool = True,
+    previous_row: bool = False,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Attach series neighbours to every row whose time is not NULL.
 
@@ -73,12 +83,16 @@ def neighbours(
     - ``_next_t``: time of the next row (NULL on the last row);
     - ``_prev_known``: struct(t, v) of the nearest row at or before this one
       whose value is not NULL (NaN counts as a value);
-    - ``_next_known``: struct(t, v) of the nearest such row strictly after.
+    - ``_next_known``: struct(t, v) of the nearest such row strictly after;
+    - ``_prev_row``: struct(t, v) of the previous row, whatever its value
+      (NULL on the first row).
+
+    ``bucket`` overrides the default hourly bucket of ``time_col``.
     """
     if order[0] != time_col:
         raise ValueError("the series order must start with the time column")
     t, v = F.col(time_col), F.col(value_col)
-    staged, series, part = with_buckets(df, keys, time_col, bucket_seconds)
+    staged, series, part = with_buckets(df, keys, bucket if bucket is not None else time_bucket(time_col, bucket_seconds))
     staged = staged.withColumn("_known", F.when(v.isNotNull(), F.struct(t.alias("t"), v.alias("v"))))
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = []
@@ -88,6 +102,8 @@ def neighbours(
         local.append(F.last("_known", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_prev_in"))
     if known_after:
         local.append(F.expr("lead(_known) IGNORE NULLS").over(w).alias("_next_in"))
+    if previous_row:
+        local.append(F.lag(F.struct(t.alias("t"), v.alias("v"))).over(w).alias("_prev_row_in"))
     scanned = staged.select("*", *local)
 
     rank = F.struct(*[F.col(c) for c in order], F.col("_known"))
@@ -95,6 +111,7 @@ def neighbours(
         F.min(t).alias("_first_t"),
         F.max(F.when(v.isNotNull(), rank)).alias("_last_rank"),
         F.min(F.when(v.isNotNull(), rank)).alias("_first_rank"),
+        F.max(F.struct(*[F.col(c) for c in order], F.struct(t.alias("t"), v.alias("v")).alias("_row"))).alias("_last_row"),
     )
     ws = Window.partitionBy(*series).orderBy("_bucket")
     carried = []
@@ -106,6 +123,8 @@ def neighbours(
         )
     if known_after:
         carried.append(F.expr("lead(_first_rank._known) IGNORE NULLS").over(ws).alias("_next_out"))
+    if previous_row:
+        carried.append(F.lag(F.col("_last_row._row")).over(ws).alias("_prev_row_out"))
     edges = summary.select(*part, *carried)
 
     joined = scanned.join(edges, on=part, how="inner")
@@ -116,29 +135,35 @@ def neighbours(
         cols.append(F.coalesce("_prev_in", "_prev_out").alias("_prev_known"))
     if known_after:
         cols.append(F.coalesce("_next_in", "_next_out").alias("_next_known"))
+    if previous_row:
+        cols.append(F.coalesce("_prev_row_in", "_prev_row_out").alias("_prev_row"))
     keep = [c for c in df.columns]
     return joined.select(*keep, *cols)
 
 
-def running_max_before(
+def running_before(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket_time_col: str,
+    bucket: Column,
     value_col: str,
     out_col: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    how: str = "max",
+    inclusive: bool = False,
 ) -> DataFrame:
-    """Greatest ``value_col`` over the rows strictly earlier in series order.
+    """Running max or sum of ``value_col`` along the series order, across buckets.
 
-    ``order`` must start with a column that grows with ``bucket_time_col``
-    (the bucket is taken from ``bucket_time_col``, epoch seconds).
+    Covers the rows strictly before each row, or up to and including it with
+    ``inclusive``.  ``bucket`` must not decrease along ``order``.
     """
-    staged, series, part = with_buckets(df, keys, bucket_time_col, bucket_seconds)
+    agg = {"max": F.max, "sum": F.sum}[how]
+    staged, series, part = with_buckets(df, keys, bucket)
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    scanned = staged.select("*", F.max(value_col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_max_in"))
-    summary = scanned.groupBy(*part).agg(F.max(value_col).alias("_bucket_max"))
+    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    scanned = staged.select("*", agg(value_col).over(frame).alias("_in"))
+    summary = scanned.groupBy(*part).agg(agg(value_col).alias("_bucket_total"))
     ws = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = summary.select(*part, F.max("_bucket_max").over(ws).alias("_max_out"))
+    edges = summary.select(*part, agg("_bucket_total").over(ws).alias("_out"))
     joined = scanned.join(edges, on=part, how="inner")
-    return joined.select(*df.columns, F.greatest("_max_in", "_max_out").alias(out_col))
+    combined = F.greatest("_in", "_out") if how == "max" else F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_out"), F.lit(0))
+    return joined.select(*df.columns, combined.alias(out_col))

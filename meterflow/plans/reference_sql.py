@@ -157,3 +157,204 @@ SELECT topic, "partition", "offset", "timestamp", decode(payload) AS value,
        CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'no payload' ELSE 'no reading' END AS reason
 FROM lineage
 WHERE t_measurement IS NULL AND t_report IS NULL AND device_id IS NULL AND signal_name IS NULL AND value IS NULL"""
+
+_CUR = _with(_CURRENT)
+_KNOWN = "value IS NOT NULL AND NOT isnan(value)"
+_HOUR = "to_timestamp(floor(t_measurement)::BIGINT - (floor(t_measurement)::BIGINT % 3600 + 3600) % 3600)"
+
+HOURLY_ROLLUP_SQL = _CUR + f"""
+SELECT device_id, signal_name, {_HOUR} AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE NOT ({_KNOWN})) AS null_values,
+       min(value) FILTER (WHERE {_KNOWN}) AS min_value, max(value) FILTER (WHERE {_KNOWN}) AS max_value,
+       avg(value) FILTER (WHERE {_KNOWN}) AS mean_value
+FROM current GROUP BY ALL"""
+
+RESAMPLED_15MIN_SQL = _CUR + f"""
+SELECT device_id, signal_name, to_timestamp(floor(t_measurement / 900)::BIGINT * 900) AS interval_start,
+       count(*) AS readings, avg(value) FILTER (WHERE {_KNOWN}) AS mean_value
+FROM current GROUP BY ALL"""
+
+DAILY_ENERGY_SQL = _CUR + f"""
+SELECT device_id, to_timestamp(floor(t_measurement))::DATE AS day,
+       sum(value) FILTER (WHERE signal_name = 'active energy import' AND {_KNOWN}) AS import_total,
+       sum(value) FILTER (WHERE signal_name = 'active energy export' AND {_KNOWN}) AS export_total,
+       count(*) AS readings
+FROM current WHERE signal_name IN ('active energy import', 'active energy export') GROUP BY ALL"""
+
+LATEST_PER_SERIES_SQL = _CUR + f"""
+SELECT device_id, signal_name, max(t_measurement) AS last_seen,
+       max(t_measurement) FILTER (WHERE {_KNOWN}) AS last_value_time,
+       arg_max(value, t_measurement) FILTER (WHERE {_KNOWN}) AS last_value
+FROM current GROUP BY ALL"""
+
+DEVICE_INVENTORY_SQL = _CUR + """
+SELECT device_id, count(DISTINCT signal_name) AS signals, count(*) AS readings,
+       min(t_measurement) AS first_time, max(t_measurement) AS last_time
+FROM current GROUP BY ALL"""
+
+SIGNAL_SUMMARY_SQL = _CUR + f"""
+SELECT signal_name, count(DISTINCT device_id) AS meters, count(*) AS readings,
+       count(*) FILTER (WHERE NOT ({_KNOWN})) AS null_values,
+       min(value) FILTER (WHERE {_KNOWN}) AS min_value, max(value) FILTER (WHERE {_KNOWN}) AS max_value,
+       avg(value) FILTER (WHERE {_KNOWN}) AS mean_value
+FROM current GROUP BY ALL"""
+
+TOP_METERS_SQL = _CUR + """
+SELECT row_number() OVER (ORDER BY readings DESC, device_id)::INTEGER AS rank, device_id, readings
+FROM (SELECT device_id, count(*) AS readings FROM current GROUP BY ALL)
+ORDER BY readings DESC, device_id LIMIT 10"""
+
+REPORT_LAG_DEVIATION_SQL = _CUR + """
+SELECT device_id, signal_name, t_measurement, t_report, ((t_measurement - t_report) - 10)::DECIMAL(18,7) AS deviation_seconds
+FROM current WHERE t_report IS NOT NULL AND abs((t_measurement - t_report) - 10) > 1"""
+
+STUCK_RUNS_SQL = _CUR + f"""
+, marked AS (
+  SELECT *, CASE WHEN {_KNOWN} THEN 1 ELSE 0 END AS ok,
+         lag(value) OVER w AS pv, row_number() OVER w AS rn
+  FROM current WINDOW w AS (PARTITION BY device_id, signal_name ORDER BY t_measurement)),
+starts AS (
+  SELECT *, sum(CASE WHEN ok = 1 AND (rn = 1 OR pv IS NULL OR isnan(pv) OR pv <> value) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id, signal_name ORDER BY t_measurement) AS run_id
+  FROM marked)
+SELECT device_id, signal_name, min(t_measurement) AS run_start, max(t_measurement) AS run_end, count(*) AS readings, any_value(value) AS value
+FROM starts WHERE ok = 1 GROUP BY device_id, signal_name, run_id HAVING count(*) >= 20"""
+
+TRAILING_HOUR_MEAN_SQL = _CUR + f"""
+SELECT a.device_id, a.signal_name, a.t_measurement, a.value, count(*) AS window_readings,
+       avg(b.value) FILTER (WHERE b.value IS NOT NULL AND NOT isnan(b.value)) AS window_mean
+FROM current a JOIN current b
+  ON a.device_id = b.device_id AND a.signal_name = b.signal_name
+ AND b.t_measurement > a.t_measurement - 3600 AND b.t_measurement <= a.t_measurement
+GROUP BY a.device_id, a.signal_name, a.t_measurement, a.value"""
+
+_STEPPED = """stepped AS (
+  SELECT c.*, coalesce(s.step_seconds, 10)::BIGINT AS step FROM current c
+  LEFT JOIN series_settings s ON c.device_id = s.device_id AND c.signal_name = s.signal_name)"""
+
+OUTAGES_SQL = _with(_CURRENT, _STEPPED) + """
+SELECT device_id, signal_name, t_measurement AS outage_start, nt AS outage_end,
+       (nt - t_measurement)::DECIMAL(18,7) AS duration_seconds, floor((nt - t_measurement) / step)::BIGINT - 1 AS missed_steps
+FROM (SELECT *, lead(t_measurement) OVER (PARTITION BY device_id, signal_name ORDER BY t_measurement) AS nt FROM stepped)
+WHERE nt IS NOT NULL AND nt - t_measurement > 10 * step"""
+
+HOURLY_COMPLETENESS_SQL = _with(_CURRENT, _STEPPED) + """
+, slots AS (SELECT DISTINCT device_id, signal_name, step, floor(t_measurement)::BIGINT // step * step AS slot FROM stepped),
+filled AS (SELECT device_id, signal_name, slot // 3600 * 3600 AS h, count(*) AS slots FROM slots GROUP BY ALL),
+spans AS (SELECT device_id, signal_name, step, min(floor(t_measurement)::BIGINT // 3600 * 3600) AS lo,
+                 max(floor(t_measurement)::BIGINT // 3600 * 3600) AS hi FROM stepped GROUP BY ALL),
+hours AS (SELECT device_id, signal_name, step, unnest(generate_series(lo, hi, 3600)) AS h FROM spans)
+SELECT h.device_id, h.signal_name, to_timestamp(h.h) AS hour_start, coalesce(f.slots, 0) AS slots,
+       ((h.h + 3600 + h.step - 1) // h.step - (h.h + h.step - 1) // h.step) AS expected_slots,
+       coalesce(f.slots, 0) / ((h.h + 3600 + h.step - 1) // h.step - (h.h + h.step - 1) // h.step) AS completeness
+FROM hours h LEFT JOIN filled f ON h.device_id = f.device_id AND h.signal_name = f.signal_name AND h.h = f.h"""
+
+FAILURE_LABEL_COUNTS_SQL = _with(_OBSERVED, _FILLED, _checked("filled")) + """
+SELECT signal_name, test_output, readings, readings / sum(readings) OVER (PARTITION BY signal_name) AS share
+FROM (SELECT signal_name, test_output, count(*) AS readings FROM labelled GROUP BY signal_name, test_output)"""
+
+DAILY_PASS_RATE_SQL = _with(_OBSERVED, _FILLED, _checked("filled")) + """
+SELECT device_id, to_timestamp(floor(t_measurement))::DATE AS day, count(*) AS readings,
+       count(*) FILTER (WHERE all_tests_passed) AS passed, count(*) FILTER (WHERE all_tests_passed) / count(*) AS pass_rate
+FROM labelled WHERE device_id IS NOT NULL AND t_measurement IS NOT NULL GROUP BY ALL"""
+
+SERIES_QUALITY_SQL = _with(_checked("(SELECT * FROM lineage WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL)")) + """
+SELECT device_id, signal_name, count(*) AS records, count(DISTINCT t_measurement) AS distinct_times,
+       count(*) - count(DISTINCT t_measurement) AS repeated_times, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min(t_measurement) AS first_time, max(t_measurement) AS last_time,
+       count(DISTINCT floor(t_measurement / 10)) AS slots,
+       (max(floor(t_measurement / 10)) - min(floor(t_measurement / 10)) + 1)::BIGINT AS expected_slots,
+       count(DISTINCT floor(t_measurement / 10)) / (max(floor(t_measurement / 10)) - min(floor(t_measurement / 10)) + 1) AS completeness,
+       count(*) FILTER (WHERE NOT all_tests_passed) AS failed,
+       count(*) FILTER (WHERE NOT all_tests_passed) / count(*) AS failure_rate
+FROM labelled GROUP BY ALL"""
+
+RULES_COVERAGE_SQL = _CUR + """
+SELECT coalesce(a.device_id, b.device_id) AS device_id, coalesce(a.signal_name, b.signal_name) AS signal_name,
+       coalesce(a.readings, 0) AS readings, coalesce(b.rule_rows, 0) AS rule_rows
+FROM (SELECT device_id, signal_name, count(*) AS readings FROM current GROUP BY ALL) a
+FULL OUTER JOIN (SELECT device_id, signal_name, count(*) AS rule_rows FROM range_rules GROUP BY ALL) b
+  ON a.device_id = b.device_id AND a.signal_name = b.signal_name"""
+
+RULE_CONFLICTS_SQL = """
+SELECT device_id, signal_name, count(*) AS rule_rows, count(DISTINCT (min_value, max_value)) AS distinct_rules,
+       count(*) FILTER (WHERE min_value > max_value) AS inverted_rules, min(min_value) AS lowest, max(max_value) AS highest
+FROM range_rules GROUP BY ALL HAVING count(*) > 1 OR count(*) FILTER (WHERE min_value > max_value) > 0"""
+
+DERIVED_RANGE_RULES_SQL = _CUR + f"""
+, ranked AS (
+  SELECT device_id, signal_name, value, row_number() OVER (PARTITION BY device_id, signal_name ORDER BY value) AS k,
+         count(*) OVER (PARTITION BY device_id, signal_name) AS n
+  FROM current WHERE {_KNOWN})
+SELECT device_id, signal_name, min(value) FILTER (WHERE k = ceil(0.005 * n)) AS min_value,
+       min(value) FILTER (WHERE k = ceil(0.995 * n)) AS max_value, any_value(n) AS samples
+FROM ranked WHERE n >= 100 GROUP BY ALL"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS rows_read, count(DISTINCT "offset") AS distinct_records,
+       count(*) - count(DISTINCT "offset") AS repeated_rows, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM envelopes GROUP BY ALL"""
+
+OFFSET_HOLES_SQL = """
+SELECT topic, "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing, nxt - "offset" - 1 AS missing
+FROM (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM envelopes))
+WHERE nxt - "offset" > 1"""
+
+REDELIVERED_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies, bool_or(late) AS in_late
+FROM (SELECT topic, "partition", "offset", false AS late FROM envelopes
+      UNION ALL SELECT topic, "partition", "offset", true FROM envelopes_late)
+GROUP BY ALL HAVING count(*) >= 2"""
+
+RESENT_PAYLOADS_SQL = _with() + """
+SELECT decode(payload) AS payload, count(*) AS records, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM lineage WHERE payload IS NOT NULL AND octet_length(payload) > 0 GROUP BY payload HAVING count(*) >= 2"""
+
+INGEST_THROUGHPUT_SQL = """
+SELECT "partition", date_trunc('hour', "timestamp") AS hour_start, count(*) AS rows,
+       count(DISTINCT (topic, "partition", "offset")) AS distinct_records,
+       sum(coalesce(octet_length(value), 0)) AS payload_bytes, max(coalesce(octet_length(value), 0)) AS max_payload_bytes
+FROM envelopes GROUP BY ALL"""
+
+_LAG = "((epoch_us(\"timestamp\")::DECIMAL(38,7) - t_measurement::DECIMAL(38,7) * 1000000)::DOUBLE / 1000000)"
+
+ARRIVAL_LAG_SQL = _with() + f"""
+SELECT device_id, count(*) AS readings, avg({_LAG}) AS mean_lag_seconds, max({_LAG}) AS max_lag_seconds,
+       count(*) FILTER (WHERE {_LAG} > 60) AS late_readings
+FROM lineage WHERE device_id IS NOT NULL AND t_measurement IS NOT NULL GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = _with() + f"""
+SELECT topic, "partition", "offset", device_id, signal_name, t_measurement, {_LAG} AS lag_seconds
+FROM lineage WHERE device_id IS NOT NULL AND t_measurement IS NOT NULL AND {_LAG} > 300"""
+
+OUT_OF_ORDER_SQL = _with() + """
+SELECT topic, "partition", "offset", device_id, signal_name, t_measurement, seen_max FROM (
+  SELECT *, max(t_measurement) OVER (PARTITION BY device_id, signal_name ORDER BY "timestamp", "partition", "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM lineage WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL)
+WHERE t_measurement < seen_max"""
+
+KEY_MISMATCH_SQL = _with() + """
+SELECT topic, "partition", "offset", decode(key) AS key_text, device_id
+FROM lineage WHERE key IS NOT NULL AND (device_id IS NULL OR decode(key) <> device_id)"""
+
+METER_PARTITION_SPREAD_SQL = _with() + """
+SELECT device_id, count(*) FILTER (WHERE key IS NOT NULL) AS keyed_records, count(*) FILTER (WHERE key IS NULL) AS unkeyed_records,
+       count(DISTINCT "partition") AS partitions
+FROM lineage WHERE device_id IS NOT NULL GROUP BY ALL"""
+
+MERGED_CURRENT_SQL = MERGED_CURRENT_READINGS_SQL
+
+CONFLICTING_READINGS_SQL = (
+    "WITH " + ",\n".join([_records("(SELECT * FROM envelopes UNION ALL SELECT * FROM envelopes_late)"), _PARSE])
+) + """
+SELECT device_id, signal_name, t_measurement, count(*) AS records,
+       count(DISTINCT coalesce(value::VARCHAR, 'null')) AS distinct_values,
+       arg_min(value, ("timestamp", "partition", "offset")) AS first_value,
+       arg_max(value, ("timestamp", "partition", "offset")) AS last_value
+FROM lineage WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT (coalesce(t_report::VARCHAR, 'null'), coalesce(value::VARCHAR, 'null'))) > 1"""

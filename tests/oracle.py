@@ -31,9 +31,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, dt.datetime):
@@ -45,22 +43,49 @@ def norm(v):
     return v
 
 
-def bag(rows) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in rows)
+def _sort_key(row):
+    # Floats are compared approximately, so they sort by a coarse form; other values exactly.
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            key.append((1, float(f"{v:.4g}")))
+        elif v is None:
+            key.append((0, ""))
+        else:
+            key.append((2, str(type(v)), v))
+    return tuple(key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    return a == b
+
 
+def compare(spark_df, sql: str, con: duckdb.DuckDBPyConnection, limit: int = 5, rel: float = 1e-9) -> list[str]:
+    """Differences between the Spark result and the SQL result, as text lines (empty when equal).
 
-def compare(spark_df, sql: str, con: duckdb.DuckDBPyConnection, limit: int = 5) -> list[str]:
-    """Differences between the Spark result and the SQL result, as text lines (empty when equal)."""
-    ours = bag(tuple(r) for r in spark_df.collect())
-    theirs = bag(con.execute(sql).fetchall())
+    Both sides are compared as bags of rows; float columns match within a
+    relative tolerance, every other column exactly.
+    """
+    cur = con.execute(sql)
+    sql_cols = len(cur.description)
+    theirs = sorted((tuple(norm(x) for x in r) for r in cur.fetchall()), key=_sort_key)
+    ours = sorted((tuple(norm(x) for x in r) for r in spark_df.collect()), key=_sort_key)
     problems = []
-    if len(spark_df.columns) != len(con.execute(sql).description):
-        problems.append(f"column count {len(spark_df.columns)} vs {len(con.execute(sql).description)}")
-    extra = ours - theirs
-    missing = theirs - ours
-    if extra or missing:
-        problems.append(f"rows: spark {sum(ours.values())}, sql {sum(theirs.values())}; "
-                        f"{sum(extra.values())} only in spark, {sum(missing.values())} only in sql")
+    if len(spark_df.columns) != sql_cols:
+        problems.append(f"column count {len(spark_df.columns)} vs {sql_cols}")
+    if len(ours) != len(theirs):
+        problems.append(f"rows: spark {len(ours)}, sql {len(theirs)}")
+        extra, missing = Counter(ours) - Counter(theirs), Counter(theirs) - Counter(ours)
         problems += [f"  spark-only {r}" for r in list(extra)[:limit]]
         problems += [f"  sql-only   {r}" for r in list(missing)[:limit]]
+        return problems
+    bad = [(a, b) for a, b in zip(ours, theirs) if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b))]
+    if bad:
+        problems.append(f"{len(bad)} of {len(ours)} rows differ")
+        for a, b in bad[:limit]:
+            problems += [f"  spark {a}", f"  sql   {b}"]
     return problems
