@@ -358,3 +358,13 @@ SELECT device_id, signal_name, t_measurement, count(*) AS records,
 FROM lineage WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL
 GROUP BY ALL
 HAVING count(DISTINCT (coalesce(t_report::VARCHAR, 'null'), coalesce(value::VARCHAR, 'null'))) > 1"""
+
+_BOTH = "(SELECT * FROM envelopes UNION ALL SELECT * FROM envelopes_late)"
+
+ARCHIVE_SQL = "WITH " + _records("envelopes") + """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp", timestampType FROM records"""
+
+ARCHIVE_BOTH_DRAINS_SQL = "WITH " + _records(_BOTH) + """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp", timestampType FROM records"""
+
+VALIDATED_FILLED_BOTH_DRAINS_SQL = _with(_OBSERVED, _FILLED, _checked("filled"), source=_BOTH) + "\nSELECT * FROM labelled"
