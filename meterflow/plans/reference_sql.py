@@ -73,7 +73,7 @@ _FILLED = """filled AS (
   SELECT * FROM readings WHERE t_measurement IS NULL)"""
 
 
-def _checked(source: str) -> str:
+def _checked(source: str, extra: str = "") -> str:
     return f"""checked AS (
   SELECT x.*,
     (t_measurement IS NOT NULL AND t_report IS NOT NULL AND value IS NOT NULL) AS n,
@@ -84,7 +84,7 @@ def _checked(source: str) -> str:
     t_report < t_measurement AS c
   FROM {source} x),
 labelled AS (
-  SELECT t_measurement, t_report, device_id, signal_name, value,
+  SELECT {extra} t_measurement, t_report, device_id, signal_name, value,
     coalesce(n AND r AND c, false) AS all_tests_passed,
     CASE WHEN coalesce(n AND r AND c, false) THEN 'All checks passed'
          ELSE concat_ws('-', CASE WHEN NOT n THEN 'Data type or Null value error' END,
@@ -368,3 +368,28 @@ ARCHIVE_BOTH_DRAINS_SQL = "WITH " + _records(_BOTH) + """
 SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp", timestampType FROM records"""
 
 VALIDATED_FILLED_BOTH_DRAINS_SQL = _with(_OBSERVED, _FILLED, _checked("filled"), source=_BOTH) + "\nSELECT * FROM labelled"
+
+_CHECKED_BOTH = _with(_checked("lineage", 'topic, "partition", "offset",'), source=_BOTH)
+
+STREAM_PARSED_SQL = _with(source=_BOTH) + """
+SELECT topic, "partition", "offset", t_measurement, t_report, device_id, signal_name, value FROM lineage"""
+
+STREAM_CHECKED_SQL = _CHECKED_BOTH + "\nSELECT * FROM labelled"
+
+STREAM_ALERTS_SQL = _CHECKED_BOTH + "\nSELECT * FROM labelled WHERE NOT all_tests_passed"
+
+STREAM_QUARANTINE_SQL = _with(source=_BOTH) + """
+SELECT topic, "partition", "offset", "timestamp", decode(payload) AS value,
+       CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'no payload' ELSE 'no reading' END AS reason
+FROM lineage
+WHERE t_measurement IS NULL AND t_report IS NULL AND device_id IS NULL AND signal_name IS NULL AND value IS NULL"""
+
+STREAM_HOURLY_COUNTS_SQL = _CHECKED_BOTH + f"""
+SELECT device_id, signal_name, {_HOUR} AS hour_start, count(*) AS readings, count(*) FILTER (WHERE NOT all_tests_passed) AS failed
+FROM labelled WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL GROUP BY ALL"""
+
+STREAM_LATEST_SQL = "WITH " + ",\n".join([_records(_BOTH), _PARSE, _CURRENT]) + f"""
+SELECT device_id, signal_name, max(t_measurement) AS last_seen,
+       max(t_measurement) FILTER (WHERE {_KNOWN}) AS last_value_time,
+       arg_max(value, t_measurement) FILTER (WHERE {_KNOWN}) AS last_value
+FROM current GROUP BY ALL"""

@@ -68,3 +68,30 @@ def unseen_records(spark: SparkSession, batch: DataFrame, table: str, batch_id:
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in fs.child_names(spark, table) if n.startswith("version="))
+
+
+def version_path(table: str, version: int) -> str:
+    return posixpath.join(table, f"version={version}")
+
+
+def read_version_at_most(spark: SparkSession, table: str, at_most: int, schema: StructType) -> DataFrame:
+    """The newest version of a table not after ``at_most``; empty when there is none.
+
+    Batch N builds version N + 1 from the newest version up to N, so a
+    replayed batch rebuilds exactly the version it wrote before.
+    """
+    candidates = [v for v in versions(spark, table) if v <= at_most]
+    if not candidates:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table, candidates[-1]))
+
+
+def read_latest_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    vs = versions(spark, table)
+    if not vs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table, vs[-1]))
