@@ -92,7 +92,8 @@ def encode_messages(readings: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
     def text(c: str):
-        return F.coalesce(F.to_json(F.struct(F.col(c).alias("v"))).substr(F.lit(6), F.lit(1 << 30)), F.lit("null"))
+        wrapped = F.to_json(F.struct(F.col(c).alias("v")))
+        return F.when(F.col(c).isNull(), F.lit("null")).otherwise(wrapped.substr(F.lit(6), F.length(wrapped) - 6))
 
     value_text = F.when(F.col("value").isNull(), F.lit("null")).when(F.isnan("value"), F.lit("NaN")).otherwise(
         F.col("value").cast("string")

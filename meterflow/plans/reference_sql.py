@@ -393,3 +393,72 @@ SELECT device_id, signal_name, max(t_measurement) AS last_seen,
        max(t_measurement) FILTER (WHERE {_KNOWN}) AS last_value_time,
        arg_max(value, t_measurement) FILTER (WHERE {_KNOWN}) AS last_value
 FROM current GROUP BY ALL"""
+
+_SERIES_ORDER = """PARTITION BY device_id, signal_name
+               ORDER BY t_measurement ASC NULLS FIRST, t_report ASC NULLS FIRST, value ASC NULLS FIRST"""
+
+
+def _fill_sql(ticks: str, value_expr: str, settings: bool = False) -> str:
+    """Observed rows plus added ticks, with every NULL value imputed by ``value_expr``.
+
+    ``ticks`` is 'interior' or 'slots'; ``value_expr`` sees pv/pt (nearest known value at
+    or before and its time), nv/nt (nearest known after and its time), t, fm and fv.
+    """
+    conf = ("LEFT JOIN series_settings s ON r.device_id = s.device_id AND r.signal_name = s.signal_name"
+            if settings else "")
+    step = "coalesce(s.step_seconds, 10)" if settings else "10"
+    lag = "coalesce(s.report_lag_seconds, 10)" if settings else "10"
+    fm = "coalesce(s.fill_method, 'midpoint')" if settings else "'midpoint'"
+    fv = "CASE WHEN s.fill_method IS NULL THEN NULL ELSE s.fill_value END" if settings else "NULL::DOUBLE"
+    if ticks == "interior":
+        gen = "SELECT *, floor(t_measurement)::BIGINT + st * unnest(generate_series(1, (floor(next_t)::BIGINT - floor(t_measurement)::BIGINT) // st - 1)) AS tick FROM obs WHERE next_t IS NOT NULL"
+    else:
+        gen = "SELECT *, st * unnest(generate_series(floor(t_measurement)::BIGINT // st + 1, floor(next_t)::BIGINT // st - 1)) AS tick FROM obs WHERE next_t IS NOT NULL"
+    return _with(f"""base AS (
+  SELECT r.*, {step}::BIGINT AS st, {lag}::BIGINT AS lg, {fm} AS fm, {fv}::DOUBLE AS fv
+  FROM readings r {conf} WHERE r.t_measurement IS NOT NULL),
+obs AS (
+  SELECT *,
+    lead(t_measurement) OVER w AS next_t,
+    last_value(value IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    last_value(CASE WHEN value IS NOT NULL THEN t_measurement END IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pt,
+    first_value(value IGNORE NULLS) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nv,
+    first_value(CASE WHEN value IS NOT NULL THEN t_measurement END IGNORE NULLS) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nt
+  FROM base WINDOW w AS ({_SERIES_ORDER})),
+gen AS ({gen}),
+filled AS (
+  SELECT t_measurement, t_report, device_id, signal_name,
+         coalesce(value, (SELECT {value_expr} FROM (SELECT t_measurement AS t, pv, pt, nv, nt, fm, fv))) AS value FROM obs
+  UNION ALL
+  SELECT tick::DECIMAL(17,7), (tick - lg)::DECIMAL(17,7), device_id, signal_name,
+         (SELECT {value_expr} FROM (SELECT tick::DECIMAL(17,7) AS t, pv, pt, nv, nt, fm, fv)) FROM gen
+  UNION ALL
+  SELECT * FROM readings WHERE t_measurement IS NULL)""") + "\nSELECT * FROM filled"
+
+
+_MIDPOINT = "(pv + nv) / 2"
+_LINEAR = "CASE WHEN nt = pt THEN (pv + nv) / 2 ELSE pv + (nv - pv) * (t - pt)::DOUBLE / (nt - pt)::DOUBLE END"
+_BY_METHOD = f"""CASE fm WHEN 'linear' THEN {_LINEAR} WHEN 'previous' THEN pv WHEN 'next' THEN nv
+                 WHEN 'constant' THEN fv ELSE {_MIDPOINT} END"""
+
+INTERIOR_MIDPOINT_FILL_SQL = _fill_sql("interior", _MIDPOINT)
+INTERIOR_LINEAR_FILL_SQL = _fill_sql("interior", _LINEAR)
+INTERIOR_PREVIOUS_FILL_SQL = _fill_sql("interior", "pv")
+INTERIOR_NEXT_FILL_SQL = _fill_sql("interior", "nv")
+ONE_PER_SLOT_FILL_SQL = _fill_sql("slots", _MIDPOINT)
+SETTINGS_FILL_SQL = _fill_sql("interior", _BY_METHOD, settings=True)
+
+FLAGGED_FILL_SQL = _with(_OBSERVED) + """
+SELECT t_measurement, t_report, device_id, signal_name, coalesce(value, (prev_value + next_after) / 2) AS value,
+       false AS generated, value IS NULL AS imputed FROM observed
+UNION ALL
+SELECT (floor(t_measurement) + 10 * k)::DECIMAL(17,7), (floor(t_measurement) + 10 * k - 10)::DECIMAL(17,7),
+       device_id, signal_name, (prev_value + next_after) / 2, true, true
+FROM (SELECT *, unnest(generate_series(0, floor((next_t - t_measurement) / 10)::BIGINT)) AS k
+      FROM observed WHERE next_t IS NOT NULL AND floor(next_t) - floor(t_measurement) > 10)
+UNION ALL
+SELECT *, false, value IS NULL FROM readings WHERE t_measurement IS NULL"""
+
+READING_TIMESTAMPS_SQL = _with() + """
+SELECT *, make_timestamp(floor(t_measurement::DECIMAL(38,7) * 1000000)::BIGINT) AS measured_at,
+       make_timestamp(floor(t_report::DECIMAL(38,7) * 1000000)::BIGINT) AS reported_at FROM readings"""
