@@ -65,6 +65,12 @@ def stream_latest_reading_per_series(spark: SparkSession, tables_dir: str) -> Da
     return read_output(spark, t, "latest")
 
 
+def stream_checked_gap_filled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checked, gap-filled readings kept current by recomputing the series each batch touches."""
+    t = _two_runs(spark, tables_dir, "stream_checked_gap_filled_readings", ("checked_filled",), rules=True)
+    return read_output(spark, t, "checked_filled")
+
+
 def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_hourly_rollup_watermark")
     out, ck = posixpath.join(root, "rollup"), posixpath.join(root, "checkpoint")
@@ -72,3 +78,23 @@ def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> Data
     run_hourly_rollup(spark, table_files(tables_dir, BOTH), out, ck)
     schema: StructType = hourly_rollup_stream(tbl.envelopes(spark, tables_dir)).schema
     return spark.read.schema(schema).parquet(out)
+
+
+def stream_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled readings emitted as gaps close, over two runs of the topic."""
+    from meterflow.streaming.gapfill import OUTPUT_SCHEMA, streaming_gap_fill
+
+    root = new_run_dir(spark, "stream_gap_fill")
+    out, ck = posixpath.join(root, "filled"), posixpath.join(root, "checkpoint")
+    for names in (FIRST, BOTH):
+        query = (
+            streaming_gap_fill(table_files(tables_dir, names).read(spark))
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", ck)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)

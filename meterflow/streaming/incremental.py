@@ -9,7 +9,8 @@ All of them share one runner.  For each micro-batch it
 3. updates the outputs the caller asked for: appended tables (parsed,
    checked, alerts, quarantine) get a batch folder each, upserted tables
    (current readings, hourly counts, latest value per series) a new
-   version built from the previous one.
+   version built from the previous one; the checked, gap-filled table is
+   recomputed only for the series the batch touched.
 
 Offsets are checkpointed by Spark; batch folders and versions are keyed by
 batch id and written with overwrite, so a replayed batch leaves the same
@@ -28,7 +29,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from meterflow.functions.payload import READING_SCHEMA, SERIES_KEYS
 from meterflow.functions.times import hour_start
 from meterflow.operators import current as cur
-from meterflow.operators import quality, reports
+from meterflow.operators import gaps, quality, reports
 from meterflow.operators.records import distinct_records, quarantine_malformed, readings_with_record
 from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
@@ -70,7 +71,11 @@ LATEST_SCHEMA = StructType(
     + [StructField("last_value", READING_SCHEMA["value"].dataType)]
 )
 
-OUTPUTS = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest")
+FILLED_CHECKED_SCHEMA = StructType(
+    list(READING_SCHEMA.fields) + [StructField("all_tests_passed", BooleanType()), StructField("test_output", StringType())]
+)
+
+OUTPUTS = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled")
 
 
 @dataclass(frozen=True)
@@ -135,6 +140,8 @@ def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows:
         checked.unpersist()
     if "quarantine" in out:
         write_batch(quarantine_malformed(fresh), tables.path("quarantine"), batch_id)
+    if "checked_filled" in out:
+        _refresh_checked_filled(spark, tables, rules, rows, batch_id)
     if "current" in out or "latest" in out:
         _upsert_current(spark, tables.path("current"), rows, batch_id)
         if "latest" in out:
@@ -170,6 +177,24 @@ def _refresh_latest(spark, table: str, current_table: str, rows: DataFrame, batc
     kept.unionByName(fresh.select(*LATEST_SCHEMA.fieldNames())).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
 
 
+def _series_match(left: DataFrame, right: DataFrame):
+    return [left[k].eqNullSafe(right[k]) for k in SERIES_KEYS]
+
+
+def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    """Gap-fill and validate again only the series this batch touched (NULL keys included)."""
+    table = tables.path("checked_filled")
+    touched = rows.select(*SERIES_KEYS).distinct()
+    ledger = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") <= batch_id)
+    affected = ledger.join(touched, on=_series_match(ledger, touched), how="left_semi").select(*READING_SCHEMA.fieldNames())
+    recomputed = quality.validate(gaps.fill_gaps(affected), rules)
+    previous = read_version_at_most(spark, table, batch_id, FILLED_CHECKED_SCHEMA)
+    kept = previous.join(touched, on=_series_match(previous, touched), how="left_anti")
+    kept.unionByName(recomputed.select(*FILLED_CHECKED_SCHEMA.fieldNames())).write.mode("overwrite").parquet(
+        version_path(table, batch_id + 1)
+    )
+
+
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     """The current content of an output table."""
     if name == "parsed":
@@ -184,4 +209,6 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
         return read_latest_version(spark, tables.path(name), COUNTS_SCHEMA)
     if name == "latest":
         return read_latest_version(spark, tables.path(name), LATEST_SCHEMA)
+    if name == "checked_filled":
+        return read_latest_version(spark, tables.path(name), FILLED_CHECKED_SCHEMA)
     raise ValueError(name)

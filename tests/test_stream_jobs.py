@@ -22,6 +22,7 @@ PAIRS = [
     (sj.stream_upsert_current_readings, sql.MERGED_CURRENT_SQL),
     (sj.stream_hourly_reading_counts, sql.STREAM_HOURLY_COUNTS_SQL),
     (sj.stream_latest_reading_per_series, sql.STREAM_LATEST_SQL),
+    (sj.stream_checked_gap_filled_readings, sql.VALIDATED_FILLED_BOTH_DRAINS_SQL),
 ]
 
 
@@ -48,3 +49,23 @@ def test_watermark_rollup_emits_only_closed_hours(spark):
     assert rows, "some hours close before the end of the first drain"
     assert len({(r["device_id"], r["signal_name"], r["hour_start"]) for r in rows}) == len(rows)
     assert all(r["readings"] >= 1 and r["null_values"] <= r["readings"] for r in rows)
+
+
+def test_streaming_gap_fill_emits_only_rows_of_the_batch_fill(spark, tmp_path):
+    """Within one in-order drain, every emitted row is a row of the batch fill; unresolved tails wait."""
+    from meterflow.plans import readings_jobs as rj
+    from meterflow.sources.bus import table_files
+    from meterflow.streaming.gapfill import streaming_gap_fill
+
+    d = data_dir("sf0.001")
+    out = str(tmp_path / "filled")
+    query = (
+        streaming_gap_fill(table_files(d, ["envelopes"]).read(spark))
+        .writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    emitted = spark.read.parquet(out).drop("generated")
+    batch = rj.fill_reading_gaps(spark, d).where("t_measurement IS NOT NULL")
+    assert emitted.count() > 0.9 * batch.count()
+    assert emitted.exceptAll(batch).count() == 0
