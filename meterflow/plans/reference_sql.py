@@ -462,3 +462,10 @@ SELECT *, false, value IS NULL FROM readings WHERE t_measurement IS NULL"""
 READING_TIMESTAMPS_SQL = _with() + """
 SELECT *, make_timestamp(floor(t_measurement::DECIMAL(38,7) * 1000000)::BIGINT) AS measured_at,
        make_timestamp(floor(t_report::DECIMAL(38,7) * 1000000)::BIGINT) AS reported_at FROM readings"""
+
+PAYLOAD_FIELD_PROFILE_SQL = _with() + """
+, shaped AS (
+  SELECT list_sort(json_keys(j)) AS keys, json_type(j, '$.t_measurement') = 'VARCHAR' AS quoted
+  FROM parsed WHERE j IS NOT NULL)
+SELECT array_to_string(keys, ',') AS fields, count(*) AS records, count(*) FILTER (WHERE quoted) AS quoted_times
+FROM shaped GROUP BY 1"""
