@@ -68,3 +68,17 @@ def time_is_quoted(value: Column) -> Column:
     as_text = F.from_json(payload_text(value), StructType([StructField("t_measurement", StringType())]), JSON_OPTIONS)
     as_number = F.from_json(payload_text(value), StructType([StructField("t_measurement", DoubleType())]), JSON_OPTIONS)
     return as_text["t_measurement"].isNotNull() & as_number["t_measurement"].isNull()
+
+
+def coerce_readings(df):
+    """Readings whose columns arrive as text (an export, a CSV) with the reading types.
+
+    Times become DECIMAL(17,7) and value DOUBLE; text that is not a number
+    becomes NULL instead of failing the job, and series keys are kept as text.
+    """
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in READING_SCHEMA.fields
+        ]
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.functions.payload import READING_COLUMNS
 from meterflow.operators import current as cur
 from meterflow.operators import records as rec
 from meterflow.sources import tables
@@ -25,16 +26,29 @@ def archive(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFra
     return rec.decode_envelopes(records(spark, tables_dir, late))
 
 
-def readings(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
-    return rec.parse_readings(records(spark, tables_dir, late))
+def parsed_rows(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
+    """Every envelope row parsed, copies of a record included, with the record's id, time and key."""
+    env = tables.all_envelopes(spark, tables_dir) if late else tables.envelopes(spark, tables_dir)
+    return rec.readings_with_record(env)
 
 
 def lineage(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
-    return rec.parse_with_lineage(records(spark, tables_dir, late))
+    """One parsed reading per distinct record.
+
+    Parsing happens before de-duplication, so the shuffle carries compact
+    typed columns instead of payload text, and every job branch that starts
+    from the readings shares that one exchange.
+    """
+    return rec.distinct_records(parsed_rows(spark, tables_dir, late)).drop("key")
+
+
+def readings(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
+    return lineage(spark, tables_dir, late).select(*READING_COLUMNS)
 
 
 def current_stored(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
-    return cur.current_readings(lineage(spark, tables_dir, late))
+    """Current readings; copies of a record are identical, so no de-duplication is needed before the max."""
+    return cur.current_readings(parsed_rows(spark, tables_dir, late))
 
 
 def current(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:

@@ -158,3 +158,13 @@ def test_encode_then_parse_is_identity(spark):
         return tuple("NaN" if isinstance(x, float) and x != x else x for x in r)
 
     assert sorted(map(norm, back), key=str) == sorted(map(norm, rows), key=str)
+
+
+def test_coerce_text_readings(spark):
+    from meterflow.functions.payload import coerce_readings
+
+    df = spark.createDataFrame([("1700000000.1234567", "null", "m", "s", "7.5"), ("x", "1", "m", "s", "NaN")],
+                               "t_measurement string, t_report string, device_id string, signal_name string, value string")
+    rows = coerce_readings(df).collect()
+    assert rows[0]["t_measurement"] == Decimal("1700000000.1234567") and rows[0]["t_report"] is None and rows[0]["value"] == 7.5
+    assert rows[1]["t_measurement"] is None and rows[1]["t_report"] == Decimal(1) and rows[1]["value"] != rows[1]["value"]

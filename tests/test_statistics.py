@@ -159,4 +159,8 @@ def test_encoded_messages_parse_back_to_readings(spark):
     enc = rj.encode_readings_as_messages(spark, d)
     keyed = rj.readings(spark, d).where("device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL")
     back = parse_readings(enc)
-    assert back.exceptAll(keyed).count() == 0 and keyed.exceptAll(back).count() == 0
+
+    def bag(df):
+        return Counter(tuple("NaN" if isinstance(x, float) and x != x else x for x in r) for r in df.collect())
+
+    assert bag(back) == bag(keyed)
