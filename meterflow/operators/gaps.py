@@ -26,6 +26,8 @@ that emits each observed row followed by the rows of the gap after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +42,26 @@ LAYOUTS = ("edges", "interior", "slots")
 TICK_CHUNK = 4096
 
 
-def observed_neighbours(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, **want) -> DataFrame:
+def reading_columns(keys: Sequence[str]) -> list[str]:
+    """Reading columns in table order for series identified by ``keys``."""
+    return ["t_measurement", "t_report", *keys, "value"]
+
+
+def observed_neighbours(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                        keys: Sequence[str] = SERIES_KEYS, **want) -> DataFrame:
     """Timed readings with their series neighbours (see :func:`neighbours`)."""
     timed = readings.where(F.col("t_measurement").isNotNull())
-    return neighbours(timed, SERIES_KEYS, READING_ORDER, "t_measurement", "value", bucket_seconds, **want)
+    return neighbours(timed, keys, READING_ORDER, "t_measurement", "value", bucket_seconds, **want)
 
 
-def gap_rows(readings: DataFrame, step: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def gap_rows(readings: DataFrame, step: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+             keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per gap: consecutive readings more than one step apart in whole seconds."""
-    nb = observed_neighbours(readings, bucket_seconds, known_before=False, known_after=False)
+    nb = observed_neighbours(readings, bucket_seconds, keys, known_before=False, known_after=False)
     a, b = F.col("t_measurement"), F.col("_next_t")
     whole = whole_seconds(b) - whole_seconds(a)
     return nb.where(b.isNotNull() & (whole > step)).select(
-        "device_id",
-        "signal_name",
+        *keys,
         a.alias("gap_start"),
         b.alias("gap_end"),
         whole.alias("whole_seconds"),
@@ -105,28 +113,31 @@ def fill_gaps(
     settings: DataFrame | None = None,
     flags: bool = False,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keys: Sequence[str] = SERIES_KEYS,
 ) -> DataFrame:
     """Add rows across gaps and impute every missing value.
 
-    With ``settings`` (device_id, signal_name, step_seconds,
-    report_lag_seconds, fill_method, fill_value), each configured series uses
-    its own step, lag and method; the others use the arguments.  With
-    ``flags``, the output gains ``generated`` and ``imputed`` columns.
+    With ``settings`` (the series keys, step_seconds, report_lag_seconds,
+    fill_method, fill_value), each configured series uses its own step, lag
+    and method; the others use the arguments.  With ``flags``, the output
+    gains ``generated`` and ``imputed`` columns.  ``keys`` name the columns
+    that identify a series.
     """
+    cols = reading_columns(keys)
     if method not in FILL_METHODS:
         raise ValueError(f"unknown fill method {method!r}; expected one of {FILL_METHODS}")
     timed = readings.where(F.col("t_measurement").isNotNull())
     if settings is not None:
         conf = settings.select(
-            *SERIES_KEYS,
+            *keys,
             F.col("step_seconds").cast("bigint").alias("_step"),
             F.col("report_lag_seconds").cast("bigint").alias("_lag"),
             F.col("fill_method").alias("_method"),
             F.col("fill_value").cast("double").alias("_fill_value"),
         )
-        timed = timed.join(conf, on=SERIES_KEYS, how="left")
+        timed = timed.join(conf, on=list(keys), how="left")
         timed = timed.select(
-            *READING_COLUMNS,
+            *cols,
             F.coalesce("_step", F.lit(step).cast("bigint")).alias("_step"),
             F.coalesce("_lag", F.lit(lag).cast("bigint")).alias("_lag"),
             F.when(F.col("_method").isNull(), F.lit(method)).otherwise(F.col("_method")).alias("_method"),
@@ -135,14 +146,14 @@ def fill_gaps(
         method_col: Column | str = F.col("_method")
     else:
         timed = timed.select(
-            *READING_COLUMNS,
+            *cols,
             F.lit(step).cast("bigint").alias("_step"),
             F.lit(lag).cast("bigint").alias("_lag"),
             F.lit(fill_value).cast("double").alias("_fill_value"),
         )
         method_col = method
 
-    nb = neighbours(timed, SERIES_KEYS, READING_ORDER, "t_measurement", "value", bucket_seconds)
+    nb = neighbours(timed, keys, READING_ORDER, "t_measurement", "value", bucket_seconds)
     a, b = F.col("t_measurement"), F.col("_next_t")
     k_lo, k_hi, base = _tick_bounds(layout, a, b, F.col("_step"))
     # Chunk index -1 stands for the observed row itself.
@@ -173,11 +184,10 @@ def fill_gaps(
     out_cols = [
         t_out.alias("t_measurement"),
         report_out.alias("t_report"),
-        F.col("device_id"),
-        F.col("signal_name"),
+        *[F.col(k) for k in keys],
         filled.cast("double").alias("value"),
     ]
-    untimed_cols = [F.col(c) for c in READING_COLUMNS]
+    untimed_cols = [F.col(c) for c in cols]
     if flags:
         out_cols += [generated.alias("generated"), raw_value.isNull().alias("imputed")]
         untimed_cols += [F.lit(False).alias("generated"), F.col("value").isNull().alias("imputed")]
@@ -185,13 +195,14 @@ def fill_gaps(
     return expanded.select(*out_cols).unionByName(untimed)
 
 
-def gap_ticks(readings: DataFrame, step: int = 10, lag: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def gap_ticks(readings: DataFrame, step: int = 10, lag: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+              keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The stamped rows that fill each gap (edges layout), without values."""
-    gaps = gap_rows(readings, step, bucket_seconds)
+    gaps = gap_rows(readings, step, bucket_seconds, keys)
     k = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("ticks") - 1, F.lit(1).cast("bigint")))
-    ticks = gaps.select("device_id", "signal_name", "gap_start", k.alias("_k"))
+    ticks = gaps.select(*keys, "gap_start", k.alias("_k"))
     t = (whole_seconds(F.col("gap_start")) + F.lit(step) * F.col("_k")).cast(TIME_TYPE)
-    return ticks.select("device_id", "signal_name", "gap_start", t.alias("t_measurement"), (t - lag).cast(TIME_TYPE).alias("t_report"))
+    return ticks.select(*keys, "gap_start", t.alias("t_measurement"), (t - lag).cast(TIME_TYPE).alias("t_report"))
 
 
 def with_next_time(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

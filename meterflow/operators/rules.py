@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import SERIES_KEYS
+from meterflow.operators.ordering import running_before
 from meterflow.operators.reports import known
 
 
@@ -34,31 +35,28 @@ def rule_conflicts(rules: DataFrame) -> DataFrame:
 
 
 def value_histogram(current: DataFrame) -> DataFrame:
-    """Usable values per series with their multiplicity.
-
-    Counting (series, value) pairs first is a map-side combined aggregation;
-    the rank work afterwards scales with distinct values per series, which
-    meter registers keep small (fixed decimals), not with readings.
-    """
+    """Usable values per series with their multiplicity (a map-side combined count)."""
     return current.where(known()).groupBy(*SERIES_KEYS, "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def derive_range_rules(current: DataFrame, low_q: float = 0.005, high_q: float = 0.995, min_samples: int = 100) -> DataFrame:
-    """Exact order-statistic bounds: the ceil(q n)-th smallest usable value per series."""
+    """Exact order-statistic bounds: the ceil(q n)-th smallest usable value per series.
+
+    Ranks come from a running count over the per-series value histogram,
+    bucketed by the value's integer part, so even a series with a third of
+    all readings and many distinct values is ranked by many tasks.
+    """
     hist = value_histogram(current)
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("value")
-    ranked = hist.select(
-        "*",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.sum("n").over(Window.partitionBy(*SERIES_KEYS)).alias("_total"),
-    ).where(F.col("_total") >= min_samples)
-    lo_rank = F.ceil(F.col("_total") * F.lit(low_q))
-    hi_rank = F.ceil(F.col("_total") * F.lit(high_q))
-    # The k-th value is the first distinct value whose running count reaches k.
-    lo = F.min(F.when(F.col("_upto") >= F.greatest(lo_rank, F.lit(1)), F.col("value")))
-    hi = F.min(F.when(F.col("_upto") >= F.greatest(hi_rank, F.lit(1)), F.col("value")))
+    ranked = running_before(hist, SERIES_KEYS, ["value"], F.floor(F.col("value")), "n", "_upto", how="sum", inclusive=True)
+    totals = hist.groupBy(*SERIES_KEYS).agg(F.sum("n").alias("_total")).where(F.col("_total") >= min_samples)
+    ranked = ranked.join(totals, on=SERIES_KEYS)
+    lo_rank = F.greatest(F.ceil(F.col("_total") * F.lit(low_q)), F.lit(1))
+    hi_rank = F.greatest(F.ceil(F.col("_total") * F.lit(high_q)), F.lit(1))
+    # The k-th value is the smallest distinct value whose running count reaches k.
     return ranked.groupBy(*SERIES_KEYS).agg(
-        lo.alias("min_value"), hi.alias("max_value"), F.first("_total").cast("bigint").alias("samples")
+        F.min(F.when(F.col("_upto") >= lo_rank, F.col("value"))).alias("min_value"),
+        F.min(F.when(F.col("_upto") >= hi_rank, F.col("value"))).alias("max_value"),
+        F.first("_total").cast("bigint").alias("samples"),
     )
 
 

@@ -168,3 +168,13 @@ def test_coerce_text_readings(spark):
     rows = coerce_readings(df).collect()
     assert rows[0]["t_measurement"] == Decimal("1700000000.1234567") and rows[0]["t_report"] is None and rows[0]["value"] == 7.5
     assert rows[1]["t_measurement"] is None and rows[1]["t_report"] == Decimal(1) and rows[1]["value"] != rows[1]["value"]
+
+
+def test_fill_with_other_series_keys(spark):
+    rows = [(Decimal("0"), Decimal("-10"), "meter-a", 1.0), (Decimal("30"), Decimal("20"), "meter-a", 4.0),
+            (Decimal("0"), Decimal("-10"), "meter-b", 2.0)]
+    df = spark.createDataFrame(rows, "t_measurement decimal(17,7), t_report decimal(17,7), meter string, value double")
+    out = gaps.fill_gaps(df, layout="interior", method="linear", keys=["meter"])
+    assert out.columns == ["t_measurement", "t_report", "meter", "value"]
+    got = sorted((r["meter"], int(r["t_measurement"]), r["value"]) for r in out.collect())
+    assert got == [("meter-a", 0, 1.0), ("meter-a", 10, 2.0), ("meter-a", 20, 3.0), ("meter-a", 30, 4.0), ("meter-b", 0, 2.0)]
