@@ -118,43 +118,81 @@ def report_lag_deviation(current: DataFrame, expected_lag: int = 10, tolerance:
 def stuck_value_runs(current: DataFrame, min_length: int = 20, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive readings repeating one exact value (NULL or NaN ends a run).
 
-    A run starts where a usable value differs from the previous reading's;
-    each reading's run is the latest start at or before it, found with the
-    bucketed scan, so a run may cross any number of buckets.
+    One shuffle, by (series, hour).  Runs are first found inside each bucket;
+    a run that is not at a bucket edge is final.  Only edge runs, at most two
+    per bucket, are stitched across buckets: a run starting at its bucket's
+    first reading continues the previous bucket's last run when that
+    bucket's last reading holds the same usable value.
     """
     base = current.select(*SERIES_KEYS, "t_measurement", "value")
-    prev = neighbours(base, SERIES_KEYS, ["t_measurement"], "t_measurement", "value", bucket_seconds,
-                      next_time=False, known_before=False, known_after=False, previous_row=True)
-    pv = F.col("_prev_row")["v"]
-    starts = F.col("_prev_row").isNull() | pv.isNull() | F.isnan(pv) | (pv != F.col("value"))
-    marked = prev.where(known()).select(*SERIES_KEYS, "t_measurement", "value", F.when(starts, F.col("t_measurement")).alias("_start"))
-    runs = neighbours(marked, SERIES_KEYS, ["t_measurement"], "t_measurement", "_start", bucket_seconds,
-                      next_time=False, known_after=False)
-    grouped = runs.groupBy(*SERIES_KEYS, F.col("_prev_known")["v"].alias("run_start")).agg(
+    staged, series, part = with_buckets(base, SERIES_KEYS, time_bucket("t_measurement", bucket_seconds))
+    w = Window.partitionBy(*part).orderBy("t_measurement")
+    prev = F.lag(F.struct(F.col("value").alias("v"))).over(w)
+    scanned = staged.select("*", prev.alias("_prev"))
+    pv = F.col("_prev")["v"]
+    starts = known() & (F.col("_prev").isNull() | pv.isNull() | F.isnan(pv) | (pv != F.col("value")))
+    marked = scanned.select("*", F.when(starts, F.col("t_measurement")).alias("_start"))
+    keyed = marked.select("*", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
+    local = keyed.where(known()).groupBy(*part, "_run").agg(
+        *[F.first(k).alias(k) for k in SERIES_KEYS],
         F.max("t_measurement").alias("run_end"), F.count(F.lit(1)).alias("readings"), F.first("value").alias("value")
     )
-    return grouped.where(F.col("readings") >= min_length).select(
-        *SERIES_KEYS, F.col("run_start").cast(TIME_TYPE).alias("run_start"), "run_end", "readings", "value"
+    edges_of_bucket = keyed.groupBy(*part).agg(
+        F.min("t_measurement").alias("_first_t"),
+        F.max("t_measurement").alias("_last_t"),
+        F.max(F.struct(F.col("t_measurement").alias("t"), F.col("value").alias("v"))).alias("_last_row"),
+    )
+    ws = Window.partitionBy(*series).orderBy("_bucket")
+    edges_of_bucket = edges_of_bucket.select(*part, "_first_t", "_last_t", F.lag(F.col("_last_row")["v"]).over(ws).alias("_prev_last_v"))
+    runs = local.join(edges_of_bucket, on=part)
+    at_edge = (F.col("_run") == F.col("_first_t")) | (F.col("run_end") == F.col("_last_t"))
+    middle = runs.where(~at_edge).select(*SERIES_KEYS, F.col("_run").alias("run_start"), "run_end", "readings", "value")
+    edge = runs.where(at_edge)
+    continues = (F.col("_run") == F.col("_first_t")) & F.col("_prev_last_v").isNotNull() & ~F.isnan("_prev_last_v") & (
+        F.col("_prev_last_v") == F.col("value")
+    )
+    we = Window.partitionBy(*series).orderBy("_run")
+    grouped = edge.select("*", F.sum(F.when(continues, 0).otherwise(1)).over(we.rowsBetween(Window.unboundedPreceding, 0)).alias("_chain"))
+    stitched = grouped.groupBy(*series, "_chain").agg(
+        F.first(F.col("device_id")).alias("device_id"),
+        F.first(F.col("signal_name")).alias("signal_name"),
+        F.min("_run").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("readings").alias("readings"),
+        F.first("value").alias("value"),
+    ).select(*SERIES_KEYS, "run_start", "run_end", "readings", "value")
+    return middle.unionByName(stitched).where(F.col("readings") >= min_length).select(
+        *SERIES_KEYS,
+        F.col("run_start").cast(TIME_TYPE).alias("run_start"),
+        "run_end",
+        F.col("readings").cast("bigint").alias("readings"),
+        "value",
     )
 
 
-def trailing_mean(current: DataFrame, window_seconds: int = 3600) -> DataFrame:
+def trailing_mean(current: DataFrame, window_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
     """Mean of usable values over (t - window, t] of each reading's series.
 
-    Rows are bucketed by window-sized intervals and each row is also copied
-    into the next bucket, so every window lies inside one bucket: the range
-    frame never needs a whole series in one task.
+    Rows are bucketed by ``bucket_seconds`` (at least the window); a row in
+    the last ``window_seconds`` of its bucket is also copied into the next
+    bucket, so every window lies inside one bucket and the range frame never
+    needs a whole series in one task.  Only about window/bucket of the rows
+    are copied.
     """
+    if bucket_seconds < window_seconds:
+        raise ValueError("the bucket must be at least as wide as the window")
     base = current.select(*SERIES_KEYS, "t_measurement", "value")
     units = (F.col("t_measurement") * F.lit(10_000_000)).cast("bigint")
-    bucket = floor_to(whole_seconds(F.col("t_measurement")), window_seconds)
-    doubled = base.select(
-        "*",
-        units.alias("_u"),
-        F.explode(F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
-                          F.struct((bucket + window_seconds).alias("b"), F.lit(False).alias("own")))).alias("_copy"),
-    )
-    staged, _, part = with_buckets(doubled, SERIES_KEYS, F.col("_copy.b"))
+    sec = whole_seconds(F.col("t_measurement"))
+    bucket = floor_to(sec, bucket_seconds)
+    # (t - window, t] reaches into the previous bucket only for t < bucket start + window.
+    copies = F.when(
+        F.col("t_measurement") > (bucket + bucket_seconds - window_seconds),
+        F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
+                F.struct((bucket + bucket_seconds).alias("b"), F.lit(False).alias("own"))),
+    ).otherwise(F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own"))))
+    spread = base.select("*", units.alias("_u"), F.explode(copies).alias("_copy"))
+    staged, _, part = with_buckets(spread, SERIES_KEYS, F.col("_copy.b"))
     frame = Window.partitionBy(*part).orderBy("_u").rangeBetween(-(window_seconds * 10_000_000 - 1), 0)
     scored = staged.select(
         "*",

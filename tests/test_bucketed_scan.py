@@ -65,3 +65,10 @@ def test_observed_values_survive_and_fills_lie_between_neighbours(spark):
     for r in out:
         if r["imputed"] and r["value"] is not None:
             assert 1.0 <= r["value"] <= 10.0
+
+
+def test_trailing_mean_does_not_depend_on_bucket_width(spark):
+    rows = [("a", t, v) for t, v in [(0, 1.0), (35990, 2.0), (36010, None), (71000, 4.0), (71990, float("nan")), (108000, 6.0)]]
+    df = frame(spark, rows).dropDuplicates(["device_id", "signal_name", "t_measurement"])
+    results = [canon(reports.trailing_mean(df, 3600, width).collect()) for width in (3600, 7200, 86400)]
+    assert results[0] == results[1] == results[2]
