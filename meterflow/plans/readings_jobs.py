@@ -32,18 +32,22 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading flagged by whether both times and the value are present (NaN is present)."""
     return quality.flag_not_null(inputs.readings(spark, tables_dir))
 
 
 def check_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading flagged by whether it was reported strictly before it was measured."""
     return quality.flag_time_order(inputs.readings(spark, tables_dir))
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading flagged by whether its value lies in one of its series' range rules; no rule fails."""
     return quality.flag_range(inputs.readings(spark, tables_dir), tables.range_rules(spark, tables_dir))
 
 
 def validate_parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed readings, before any gap fill, labelled with the verdict and failure message."""
     return quality.validate(inputs.readings(spark, tables_dir), tables.range_rules(spark, tables_dir))
 
 
@@ -53,63 +57,78 @@ def fill_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checked table: gap-filled readings labelled with the verdict and failure message."""
     return quality.validate(fill_reading_gaps(spark, tables_dir), tables.range_rules(spark, tables_dir))
 
 
 def fill_gaps_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean-stage gap fill with flags for added rows and imputed values."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="edges", method="midpoint", flags=True)
 
 
 def fill_gaps_interior_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap fill with whole-second ticks strictly inside each gap (no repeated ticks), midpoint values."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="interior", method="midpoint")
 
 
 def fill_gaps_linear_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap fill on interior ticks with values interpolated linearly in time."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="interior", method="linear")
 
 
 def fill_gaps_previous_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap fill on interior ticks carrying the last known value forward."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="interior", method="previous")
 
 
 def fill_gaps_next_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap fill on interior ticks carrying the next known value backward."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="interior", method="next")
 
 
 def fill_gaps_one_per_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for every empty 10-second slot between a series' first and last reading, midpoint values."""
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="slots", method="midpoint")
 
 
 def fill_gaps_by_series_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap fill on each series' own cadence, report lag and fill method from the settings table."""
     settings = tables.series_settings(spark, tables_dir)
     return gaps.fill_gaps(inputs.readings(spark, tables_dir), layout="interior", method="midpoint", settings=settings)
 
 
 def next_reading_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed reading with the measurement time of the next reading of its series."""
     return gaps.with_next_time(inputs.readings(spark, tables_dir))
 
 
 def detect_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gap between consecutive readings of a series wider than one 10-second step, with its tick count."""
     return gaps.gap_rows(inputs.readings(spark, tables_dir), step=10)
 
 
 def generate_gap_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stamped rows the clean stage adds for each gap, one per 10-second tick, both ends included."""
     return gaps.gap_ticks(inputs.readings(spark, tables_dir), step=10, lag=10)
 
 
 def forward_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed reading with the latest known value of its series at or before it."""
     return gaps.with_forward_fill(inputs.readings(spark, tables_dir))
 
 
 def backward_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed reading with the earliest known value of its series at or after it."""
     return gaps.with_backward_fill(inputs.readings(spark, tables_dir))
 
 
 def midpoint_impute_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed missing values filled with the midpoint of their known neighbours; no rows added."""
     return gaps.impute_observed_midpoints(inputs.readings(spark, tables_dir))
 
 
 def format_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with their times rendered as plain text with exactly seven decimals."""
     r = inputs.readings(spark, tables_dir)
     return r.select(
         *READING_COLUMNS,
@@ -119,6 +138,7 @@ def format_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with their epoch-second times as microsecond timestamps, cut toward the past."""
     r = inputs.readings(spark, tables_dir)
     return r.select(
         *READING_COLUMNS,
@@ -128,14 +148,17 @@ def reading_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_readings_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed, timed readings as unkeyed bus messages whose JSON payload parses back to them."""
     r = inputs.readings(spark, tables_dir)
     keyed = r.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
     return rec.encode_messages(keyed)
 
 
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records whose payload yields no reading field at all, with the reason."""
     return rec.quarantine_malformed(inputs.records(spark, tables_dir))
 
 
 def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per series and measurement time, the latest delivered record winning."""
     return inputs.current(spark, tables_dir)
