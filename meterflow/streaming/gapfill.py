@@ -30,7 +30,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from meterflow.functions.payload import READING_SCHEMA, SERIES_KEYS, parse_payload, reading_columns
-from meterflow.functions.times import TIME_TYPE
 
 OUTPUT_SCHEMA = StructType(list(READING_SCHEMA.fields) + [StructField("generated", BooleanType())])
 # Arrow turns NaN into NULL on the way out of pandas, so NaN travels as a flag.
