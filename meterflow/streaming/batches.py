@@ -95,3 +95,24 @@ def read_latest_version(spark: SparkSession, table: str, schema: StructType) ->
     if not vs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(table, vs[-1]))
+
+
+def read_partitioned(spark: SparkSession, table: str, schema: StructType, partition_col: str) -> DataFrame:
+    """A table partitioned by ``partition_col``; empty (with that column) before its first write."""
+    if not fs.exists(spark, table):
+        return spark.createDataFrame([], schema).withColumn(partition_col, F.lit(None).cast("bigint"))
+    return spark.read.schema(schema).parquet(table)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``rows`` hold; leave all others untouched.
+
+    ``rows`` usually derive from the partitions they replace, so they are
+    first checkpointed to the shared folder: the write then reads the
+    checkpoint, not the files it overwrites.
+    """
+    from meterflow.sources.workspace import shared_dir
+
+    shared_dir(spark)
+    stable = rows.checkpoint()
+    stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)

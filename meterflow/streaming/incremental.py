@@ -8,18 +8,21 @@ All of them share one runner.  For each micro-batch it
 2. parses the new records and writes them to the ledger's batch folder;
 3. updates the outputs the caller asked for: appended tables (parsed,
    checked, alerts, quarantine) get a batch folder each, upserted tables
-   (current readings, hourly counts, latest value per series) a new
-   version built from the previous one; the checked, gap-filled table is
-   recomputed only for the series the batch touched.
+   replace only the partitions the batch touches: current readings by UTC
+   day of measurement, the checked gap-filled table by a hash bucket of the
+   series (recomputed for the touched series only); the small hourly-count
+   and latest-value tables get a new version built from the previous one.
 
 Offsets are checkpointed by Spark; batch folders and versions are keyed by
-batch id and written with overwrite, so a replayed batch leaves the same
-tables as a clean run.
+batch id and written with overwrite, and partition replacements are
+recomputed from data a replay sees again (a max-merge, or the ledger), so a
+replayed batch leaves the same tables as a clean run.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +38,10 @@ from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
     read_batches,
     read_latest_version,
+    read_partitioned,
     read_version_at_most,
     refuse_fresh_checkpoint,
+    replace_partitions,
     unseen_records,
     version_path,
     write_batch,
@@ -95,8 +100,14 @@ class StreamTables:
         return self.path("checkpoint")
 
 
-def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFrame | None = None) -> None:
-    """One run of the incremental jobs: process what has arrived, then stop."""
+def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFrame | None = None,
+               after_batch: Callable[[int], None] | None = None) -> None:
+    """One run of the incremental jobs: process what has arrived, then stop.
+
+    ``after_batch(batch_id)`` runs after all outputs of a batch are written
+    and before Spark commits it; an exception there leaves the batch to be
+    replayed by the next run.
+    """
     unknown = set(tables.outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -112,6 +123,8 @@ def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFra
             _update_outputs(spark, tables, rules, fresh, rows, batch_id)
         finally:
             fresh.unpersist()
+        if after_batch is not None:
+            after_batch(batch_id)
 
     query = (
         source.read(spark)
@@ -148,10 +161,19 @@ def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows:
             _refresh_latest(spark, tables.path("latest"), tables.path("current"), rows, batch_id)
 
 
+def _day_number(t):
+    return F.floor(t / F.lit(86400)).cast("bigint")
+
+
 def _upsert_current(spark, table: str, rows: DataFrame, batch_id: int) -> None:
-    previous = read_version_at_most(spark, table, batch_id, CURRENT_SCHEMA)
-    merged = cur.merge_current(previous, cur.current_readings(rows))
-    merged.select(*CURRENT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+    """Merge the batch into the day partitions it touches; a replay merges to the same winners."""
+    updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement")))
+    days = [r["day"] for r in updates.select("day").distinct().collect()]
+    if not days:
+        return
+    existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day").where(F.col("day").isin(days))
+    merged = cur.merge_current(existing, updates).withColumn("day", _day_number(F.col("t_measurement")))
+    replace_partitions(spark, merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day")
 
 
 def _upsert_counts(spark, table: str, checked: DataFrame, batch_id: int) -> None:
@@ -171,7 +193,7 @@ def _refresh_latest(spark, table: str, current_table: str, rows: DataFrame, batc
     """Recompute the latest value only for series the batch touched; keep the others."""
     touched = rows.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
     touched = touched.select(*SERIES_KEYS).distinct()
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(version_path(current_table, batch_id + 1))
+    current = read_partitioned(spark, current_table, CURRENT_SCHEMA, "day").drop("day")
     fresh = reports.latest_per_series(current.join(touched, on=SERIES_KEYS, how="left_semi"))
     kept = read_version_at_most(spark, table, batch_id, LATEST_SCHEMA).join(touched, on=SERIES_KEYS, how="left_anti")
     kept.unionByName(fresh.select(*LATEST_SCHEMA.fieldNames())).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
@@ -181,18 +203,30 @@ def _series_match(left: DataFrame, right: DataFrame):
     return [left[k].eqNullSafe(right[k]) for k in SERIES_KEYS]
 
 
+SERIES_BUCKETS = 256
+
+
+def _series_bucket():
+    return F.pmod(F.xxhash64(*[F.col(k) for k in SERIES_KEYS]), F.lit(SERIES_BUCKETS))
+
+
 def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows: DataFrame, batch_id: int) -> None:
-    """Gap-fill and validate again only the series this batch touched (NULL keys included)."""
+    """Gap-fill and validate again only the series this batch touched (NULL keys included).
+
+    The table is partitioned by a hash bucket of the series; only the touched
+    buckets are rewritten, with their untouched series carried over.
+    """
     table = tables.path("checked_filled")
-    touched = rows.select(*SERIES_KEYS).distinct()
+    touched = rows.select(*SERIES_KEYS).distinct().withColumn("bucket", _series_bucket())
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    if not buckets:
+        return
     ledger = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") <= batch_id)
     affected = ledger.join(touched, on=_series_match(ledger, touched), how="left_semi").select(*READING_SCHEMA.fieldNames())
-    recomputed = quality.validate(gaps.fill_gaps(affected), rules)
-    previous = read_version_at_most(spark, table, batch_id, FILLED_CHECKED_SCHEMA)
-    kept = previous.join(touched, on=_series_match(previous, touched), how="left_anti")
-    kept.unionByName(recomputed.select(*FILLED_CHECKED_SCHEMA.fieldNames())).write.mode("overwrite").parquet(
-        version_path(table, batch_id + 1)
-    )
+    recomputed = quality.validate(gaps.fill_gaps(affected), rules).select(*FILLED_CHECKED_SCHEMA.fieldNames())
+    previous = read_partitioned(spark, table, FILLED_CHECKED_SCHEMA, "bucket").where(F.col("bucket").isin(buckets))
+    kept = previous.join(touched, on=_series_match(previous, touched), how="left_anti").select(*FILLED_CHECKED_SCHEMA.fieldNames())
+    replace_partitions(spark, kept.unionByName(recomputed).withColumn("bucket", _series_bucket()), table, "bucket")
 
 
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
@@ -204,11 +238,11 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
     if name == "quarantine":
         return read_batches(spark, tables.path(name), QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
     if name == "current":
-        return cur.public_view(read_latest_version(spark, tables.path(name), CURRENT_SCHEMA))
+        return cur.public_view(read_partitioned(spark, tables.path(name), CURRENT_SCHEMA, "day"))
     if name == "hourly_counts":
         return read_latest_version(spark, tables.path(name), COUNTS_SCHEMA)
     if name == "latest":
         return read_latest_version(spark, tables.path(name), LATEST_SCHEMA)
     if name == "checked_filled":
-        return read_latest_version(spark, tables.path(name), FILLED_CHECKED_SCHEMA)
+        return read_partitioned(spark, tables.path(name), FILLED_CHECKED_SCHEMA, "bucket").select(*FILLED_CHECKED_SCHEMA.fieldNames())
     raise ValueError(name)

@@ -69,3 +69,30 @@ def test_streaming_gap_fill_emits_only_rows_of_the_batch_fill(spark, tmp_path):
     batch = rj.fill_reading_gaps(spark, d).where("t_measurement IS NOT NULL")
     assert emitted.count() > 0.9 * batch.count()
     assert emitted.exceptAll(batch).count() == 0
+
+
+def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
+    """A run that fails after writing a batch's outputs but before committing it is replayed cleanly."""
+    from meterflow.sources import tables as tbl
+    from meterflow.sources.bus import table_files
+    from meterflow.streaming.incremental import StreamTables, read_output, run_stream
+
+    d = data_dir("odd")
+    outputs = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled")
+    t = StreamTables(str(tmp_path / "run"), outputs)
+    rules = tbl.range_rules(spark, d)
+
+    def crash(batch_id):
+        raise RuntimeError(f"stopped after batch {batch_id}")
+
+    run_stream(spark, table_files(d, ["envelopes"]), t, rules)
+    with pytest.raises(Exception, match="stopped after batch"):
+        run_stream(spark, table_files(d, ["envelopes", "envelopes_late"]), t, rules, after_batch=crash)
+    run_stream(spark, table_files(d, ["envelopes", "envelopes_late"]), t, rules)
+    con = duck(d)
+    for name, query in [("checked", sql.STREAM_CHECKED_SQL), ("alerts", sql.STREAM_ALERTS_SQL),
+                        ("quarantine", sql.STREAM_QUARANTINE_SQL), ("current", sql.MERGED_CURRENT_SQL),
+                        ("hourly_counts", sql.STREAM_HOURLY_COUNTS_SQL), ("latest", sql.STREAM_LATEST_SQL),
+                        ("checked_filled", sql.VALIDATED_FILLED_BOTH_DRAINS_SQL), ("parsed", sql.STREAM_PARSED_SQL)]:
+        problems = compare(read_output(spark, t, name), query, con)
+        assert not problems, name + "\n" + "\n".join(problems)
