@@ -58,28 +58,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """A table by name; with its declared schema Spark skips reading footers to infer one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus records of the first drain."""
-    return read_table(spark, tables_dir, "envelopes")
+    return read_table(spark, tables_dir, "envelopes", ENVELOPE_SCHEMA)
 
 
 def late_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus records delivered after the first drain."""
-    return read_table(spark, tables_dir, "envelopes_late")
+    return read_table(spark, tables_dir, "envelopes_late", ENVELOPE_SCHEMA)
 
 
 def all_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of both drains in one scan."""
-    return spark.read.parquet(table_path(tables_dir, "envelopes"), table_path(tables_dir, "envelopes_late"))
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(tables_dir, "envelopes"), table_path(tables_dir, "envelopes_late"))
 
 
 def range_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "range_rules")
+    """Inclusive value bounds per series; a series may have several rules or none."""
+    return read_table(spark, tables_dir, "range_rules", RULE_SCHEMA)
 
 
 def series_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "series_settings")
+    """Cadence, report lag and fill method per configured series."""
+    return read_table(spark, tables_dir, "series_settings", SETTINGS_SCHEMA)
