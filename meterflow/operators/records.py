@@ -7,7 +7,7 @@ with its key and value decoded to text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import (
@@ -58,6 +58,15 @@ def readings_with_record(records: DataFrame, value_col: str = "value") -> DataFr
     return records.select("topic", "partition", "offset", "timestamp", "key", *reading_columns(parsed))
 
 
+def no_reading(parsed: Column) -> Column:
+    """TRUE when a parsed reading struct has none of the five fields."""
+    cond = None
+    for c in READING_COLUMNS:
+        c_null = parsed[c].isNull()
+        cond = c_null if cond is None else cond & c_null
+    return cond
+
+
 def quarantine_malformed(records: DataFrame) -> DataFrame:
     """Records whose payload yields no reading field at all, with a reason.
 
@@ -65,11 +74,7 @@ def quarantine_malformed(records: DataFrame) -> DataFrame:
     else that parses to nothing (not JSON, truncated, an array, an object
     without the reading fields).
     """
-    parsed = parse_payload(F.col("value"))
-    nothing = None
-    for c in READING_COLUMNS:
-        cond = parsed[c].isNull()
-        nothing = cond if nothing is None else nothing & cond
+    nothing = no_reading(parse_payload(F.col("value")))
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
     return records.where(nothing).select(
         "topic",

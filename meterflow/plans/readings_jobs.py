@@ -8,12 +8,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import posixpath
+
 from meterflow.functions import times
-from meterflow.functions.payload import READING_COLUMNS
+from meterflow.functions.payload import READING_COLUMNS, READING_SCHEMA, parse_payload, reading_columns
 from meterflow.operators import gaps, quality
 from meterflow.operators import records as rec
 from meterflow.plans import inputs
 from meterflow.sources import tables
+from meterflow.sources.sinks import replace_table
+from meterflow.sources.workspace import new_run_dir
+
+
+def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean stage's rows, lazily: 10-second edge ticks, midpoint imputation."""
+    return gaps.fill_gaps(inputs.readings(spark, tables_dir), step=10, lag=10, layout="edges", method="midpoint")
+
+
+def checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check stage's rows, lazily: cleaned readings with verdict and message."""
+    return quality.validate(cleaned(spark, tables_dir), tables.range_rules(spark, tables_dir))
+
+
+def _replaced(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    path = posixpath.join(new_run_dir(spark, job), table)
+    replace_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,13 +72,13 @@ def validate_parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean stage: edge ticks every 10 s, midpoint imputation."""
-    return gaps.fill_gaps(inputs.readings(spark, tables_dir), step=10, lag=10, layout="edges", method="midpoint")
+    """The clean stage: edge ticks every 10 s, midpoint imputation, replacing the cleaned-readings table."""
+    return _replaced(spark, cleaned(spark, tables_dir), "fill_reading_gaps", "cleaned")
 
 
 def validate_cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The checked table: gap-filled readings labelled with the verdict and failure message."""
-    return quality.validate(fill_reading_gaps(spark, tables_dir), tables.range_rules(spark, tables_dir))
+    """The checked table: gap-filled readings labelled with the verdict and failure message, replaced in full."""
+    return _replaced(spark, checked(spark, tables_dir), "validate_cleaned_readings", "checked")
 
 
 def fill_gaps_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +175,22 @@ def encode_readings_as_messages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records whose payload yields no reading field at all, with the reason."""
-    return rec.quarantine_malformed(inputs.records(spark, tables_dir))
+    """Distinct records whose payload yields no reading field at all, with the reason.
+
+    Writes the quarantine table and a readings table that holds every other
+    record's reading; both come from one parse of the distinct records.
+    """
+    root = new_run_dir(spark, "quarantine_malformed_messages")
+    parsed = inputs.records(spark, tables_dir).select("*", parse_payload(F.col("value")).alias("_r"))
+    bad = rec.no_reading(F.col("_r"))
+    staged = parsed.select("*", bad.alias("_bad")).persist()
+    try:
+        quarantine = rec.quarantine_malformed(staged.where("_bad"))
+        replace_table(quarantine, posixpath.join(root, "quarantine"))
+        replace_table(staged.where(~F.col("_bad")).select(*reading_columns(F.col("_r"))), posixpath.join(root, "readings"))
+    finally:
+        staged.unpersist()
+    return spark.read.schema(quarantine.schema).parquet(posixpath.join(root, "quarantine"))
 
 
 def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,10 +74,18 @@ def hourly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current readings of the first drain with the late records upserted."""
-    existing = inputs.current_stored(spark, tables_dir)
-    updates = cur.current_readings(rec.parse_with_lineage(rec.distinct_records(tables.late_envelopes(spark, tables_dir))))
-    return cur.public_view(cur.merge_current(existing, updates))
+    """The current-readings table built from the first drain, then the late records upserted into it.
+
+    Only the day partitions the late records touch are rewritten; merging
+    the same records again would change nothing.
+    """
+    from meterflow.sources.workspace import new_run_dir
+    from meterflow.streaming.incremental import read_current, upsert_current
+
+    table = new_run_dir(spark, "merge_late_readings")
+    upsert_current(spark, table, rec.readings_with_record(tables.envelopes(spark, tables_dir)))
+    upsert_current(spark, table, rec.readings_with_record(tables.late_envelopes(spark, tables_dir)))
+    return read_current(spark, table)
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,12 +98,12 @@ def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality reports.
 def failure_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checked, gap-filled readings counted by signal and validation message, with shares."""
-    return reports.failure_label_counts(readings_jobs.validate_cleaned_readings(spark, tables_dir))
+    return reports.failure_label_counts(readings_jobs.checked(spark, tables_dir))
 
 
 def daily_pass_rate_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of checked, gap-filled readings passing every check, per meter and UTC day."""
-    return reports.daily_pass_rate(readings_jobs.validate_cleaned_readings(spark, tables_dir))
+    return reports.daily_pass_rate(readings_jobs.checked(spark, tables_dir))
 
 
 def series_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,7 +166,16 @@ def _day_number(t):
 
 
 def _upsert_current(spark, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Merge the batch into the day partitions it touches; a replay merges to the same winners."""
+    upsert_current(spark, table, rows)
+
+
+def upsert_current(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Upsert readings (with their record's id and broker time) into a current-readings table.
+
+    Only the UTC-day partitions the rows touch are rewritten.  The winner of
+    a key depends only on the candidate records, so repeating an upsert
+    changes nothing.
+    """
     updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement")))
     days = [r["day"] for r in updates.select("day").distinct().collect()]
     if not days:
@@ -229,6 +238,10 @@ def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows:
     replace_partitions(spark, kept.unionByName(recomputed).withColumn("bucket", _series_bucket()), table, "bucket")
 
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return cur.public_view(read_partitioned(spark, table, CURRENT_SCHEMA, "day"))
+
+
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     """The current content of an output table."""
     if name == "parsed":

@@ -44,11 +44,11 @@ def norm(v):
 
 
 def _sort_key(row):
-    # Floats are compared approximately, so they sort by a coarse form; other values exactly.
+    # Rows are paired by sorted position; floats that differ only in the last bits keep their order.
     key = []
     for v in row:
         if isinstance(v, float):
-            key.append((1, float(f"{v:.4g}")))
+            key.append((1, v))
         elif v is None:
             key.append((0, ""))
         else:
