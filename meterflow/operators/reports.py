@@ -309,3 +309,29 @@ def series_quality(lineage_checked: DataFrame, slot_seconds: int = 10) -> DataFr
         F.col("failed").cast("bigint").alias("failed"),
         (F.col("failed") / F.col("records")).cast("double").alias("failure_rate"),
     )
+
+
+def cadence_audit(current: DataFrame, settings: DataFrame, tolerance: float = 0.5, accuracy: int = 10000,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Configured cadence against the observed median spacing of each series.
+
+    A series whose median spacing between consecutive readings lies more
+    than ``tolerance`` times its configured step away from that step (or
+    that has no settings row) is flagged, since gap filling on a wrong step
+    invents or hides gaps.  The median comes from a mergeable quantile
+    sketch, so a hot series costs one sketch per task.
+    """
+    nb = neighbours(current.select(*SERIES_KEYS, "t_measurement", "value"), SERIES_KEYS, ["t_measurement"],
+                    "t_measurement", "value", bucket_seconds, known_before=False, known_after=False)
+    spacing = (F.col("_next_t") - F.col("t_measurement")).cast("double")
+    observed = nb.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx(spacing, 0.5, accuracy).alias("median_spacing"),
+    )
+    conf = settings.select(*SERIES_KEYS, F.col("step_seconds").cast("int").alias("configured_step"))
+    joined = observed.join(conf, on=SERIES_KEYS, how="left")
+    ok = F.col("configured_step").isNotNull() & (
+        F.col("median_spacing").isNull()
+        | (F.abs(F.col("median_spacing") - F.col("configured_step")) <= tolerance * F.col("configured_step"))
+    )
+    return joined.select(*SERIES_KEYS, "readings", "configured_step", "median_spacing", ok.alias("matches_configuration"))

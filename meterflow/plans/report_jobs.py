@@ -68,6 +68,11 @@ def outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.outages(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))
 
 
+def cadence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' configured cadence against its observed median spacing, flagging mismatches."""
+    return reports.cadence_audit(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))
+
+
 def hourly_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each series' cadence slots per UTC hour that hold a reading, empty hours included."""
     return reports.hourly_completeness(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))

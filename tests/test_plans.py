@@ -11,7 +11,7 @@ def physical(df) -> str:
 
 
 def test_gap_fill_has_no_python_and_no_unbounded_following_frame(spark):
-    plan = physical(rj.fill_reading_gaps(spark, data_dir("sf0.001")))
+    plan = physical(rj.cleaned(spark, data_dir("sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "unboundedfollowing" not in plan.lower()
     assert "Generate" in plan
