@@ -42,6 +42,12 @@ def lineage(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFra
     return rec.distinct_records(parsed_rows(spark, tables_dir, late)).drop("key")
 
 
+def keyed_lineage(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
+    """One parsed reading per distinct record, with the record's key as text."""
+    rows = parsed_rows(spark, tables_dir, late)
+    return rec.distinct_records(rows.withColumn("key", rows["key"].cast("string")))
+
+
 def readings(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:
     return lineage(spark, tables_dir, late).select(*READING_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import posixpath
 
 from meterflow.functions import times
-from meterflow.functions.payload import READING_COLUMNS, READING_SCHEMA, parse_payload, reading_columns
+from meterflow.functions.payload import READING_COLUMNS, parse_payload, reading_columns
 from meterflow.operators import gaps, quality
 from meterflow.operators import records as rec
 from meterflow.plans import inputs

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import backtest, delivery, reports, rules, sketches
-from meterflow.operators import current as cur
 from meterflow.operators import quality
 from meterflow.operators import records as rec
 from meterflow.plans import inputs, readings_jobs
@@ -185,17 +184,17 @@ def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed records whose key does not name the meter in their payload."""
-    return delivery.key_payload_mismatch(rec.readings_with_record(inputs.records(spark, tables_dir)))
+    return delivery.key_payload_mismatch(inputs.keyed_lineage(spark, tables_dir))
 
 
 def meter_partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter: keyed and unkeyed records and how many bus partitions they use."""
-    return delivery.meter_partition_spread(rec.readings_with_record(inputs.records(spark, tables_dir)))
+    return delivery.meter_partition_spread(inputs.keyed_lineage(spark, tables_dir))
 
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload shapes: records per set of top-level JSON fields and how many quote their times."""
-    return delivery.payload_field_profile(inputs.records(spark, tables_dir))
+    return delivery.payload_field_profile(tables.envelopes(spark, tables_dir))
 
 
 def audit_sample_records(spark: SparkSession, tables_dir: str) -> DataFrame:
