@@ -469,3 +469,27 @@ PAYLOAD_FIELD_PROFILE_SQL = _with() + """
   FROM parsed WHERE j IS NOT NULL)
 SELECT array_to_string(keys, ',') AS fields, count(*) AS records, count(*) FILTER (WHERE quoted) AS quoted_times
 FROM shaped GROUP BY 1"""
+
+FILL_BACKTEST_SQL = _CUR + f"""
+, numbered AS (
+  SELECT *, {_KNOWN} AS usable,
+         sum(CASE WHEN {_KNOWN} THEN 1 ELSE 0 END) OVER (PARTITION BY device_id, signal_name ORDER BY t_measurement
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nr
+  FROM current),
+built AS (
+  SELECT *, usable AND nr % 10 = 0 AS held, CASE WHEN usable AND nr % 10 <> 0 THEN value END AS bv FROM numbered),
+sides AS (
+  SELECT *,
+    last_value(bv IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p,
+    last_value(CASE WHEN bv IS NOT NULL THEN t_measurement END IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS tp,
+    first_value(bv IGNORE NULLS) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n,
+    first_value(CASE WHEN bv IS NOT NULL THEN t_measurement END IGNORE NULLS) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS tn
+  FROM built WINDOW w AS (PARTITION BY device_id, signal_name ORDER BY t_measurement)),
+estimates AS (
+  SELECT signal_name, value, 'midpoint' AS method, (p + n) / 2 AS est FROM sides WHERE held
+  UNION ALL SELECT signal_name, value, 'linear',
+    CASE WHEN tn = tp THEN (p + n) / 2 ELSE p + (n - p) * (t_measurement - tp)::DOUBLE / (tn - tp)::DOUBLE END FROM sides WHERE held
+  UNION ALL SELECT signal_name, value, 'previous', p FROM sides WHERE held
+  UNION ALL SELECT signal_name, value, 'next', n FROM sides WHERE held)
+SELECT method, signal_name, count(*) AS held_out, count(est) AS filled, avg(abs(est - value)) AS mae
+FROM estimates GROUP BY method, signal_name"""

@@ -22,16 +22,26 @@ from meterflow.sources.tables import ENVELOPE_SCHEMA
 
 @dataclass(frozen=True)
 class KafkaTopic:
+    """A Kafka topic from its earliest offset; offsets that expired unread are skipped, not fatal.
+
+    ``max_offsets_per_batch`` bounds a micro-batch, so the first drain of a
+    long-retained topic runs as many sized batches instead of one huge one.
+    """
+
     bootstrap_servers: str
     topic: str
+    max_offsets_per_batch: int | None = None
 
     def options(self) -> dict[str, str]:
-        return {
+        opts = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
         }
+        if self.max_offsets_per_batch is not None:
+            opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
+        return opts
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.readStream.format("kafka").options(**self.options()).load()

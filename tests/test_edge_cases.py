@@ -178,3 +178,11 @@ def test_fill_with_other_series_keys(spark):
     assert out.columns == ["t_measurement", "t_report", "meter", "value"]
     got = sorted((r["meter"], int(r["t_measurement"]), r["value"]) for r in out.collect())
     assert got == [("meter-a", 0, 1.0), ("meter-a", 10, 2.0), ("meter-a", 20, 3.0), ("meter-a", 30, 4.0), ("meter-b", 0, 2.0)]
+
+
+def test_kafka_source_options():
+    from meterflow.sources.bus import KafkaTopic
+
+    opts = KafkaTopic("broker:9092", "meter-readings", max_offsets_per_batch=100000).options()
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "meter-readings", "startingOffsets": "earliest",
+                    "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000"}
