@@ -10,6 +10,7 @@ from meterflow.functions.payload import READING_SCHEMA
 from meterflow.operators import gaps, reports
 from meterflow.operators.ordering import neighbours
 
+# Series generated here are made up for the test.
 row = st.tuples(
     st.sampled_from(["a", "b", None]),
     st.integers(min_value=0, max_value=40_000),

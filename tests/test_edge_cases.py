@@ -9,6 +9,7 @@ from meterflow.functions.payload import READING_SCHEMA
 from meterflow.operators import gaps, quality
 from meterflow.operators.records import encode_messages, parse_readings
 
+# Payloads and readings in this module are made up for the test, including the deliberately broken ones.
 FULL = '{"t_measurement": 1700000000.5, "t_report": 1699999990.5, "device_id": "m1", "signal_name": "s", "value": 7}'
 
 
