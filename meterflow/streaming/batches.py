@@ -107,12 +107,13 @@ def read_partitioned(spark: SparkSession, table: str, schema: StructType, partit
 def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
     """Replace exactly the partitions of ``table`` that ``rows`` hold; leave all others untouched.
 
-    ``rows`` usually derive from the partitions they replace, so they are
-    first checkpointed to the shared folder: the write then reads the
-    checkpoint, not the files it overwrites.
+    ``rows`` usually derive from the partitions they replace, so once the
+    table exists they are first checkpointed to the shared folder: the write
+    then reads the checkpoint, not the files it overwrites.
     """
     from meterflow.sources.workspace import shared_dir
 
-    shared_dir(spark)
-    stable = rows.checkpoint()
-    stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
+    if fs.exists(spark, table):
+        shared_dir(spark)
+        rows = rows.checkpoint()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)

@@ -34,6 +34,7 @@ from meterflow.functions.times import hour_start
 from meterflow.operators import current as cur
 from meterflow.operators import gaps, quality, reports
 from meterflow.operators.records import distinct_records, quarantine_malformed, readings_with_record
+from meterflow.sources import fs
 from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
     read_batches,
@@ -177,6 +178,9 @@ def upsert_current(spark: SparkSession, table: str, rows: DataFrame) -> None:
     changes nothing.
     """
     updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement")))
+    if not fs.exists(spark, table):
+        replace_partitions(spark, updates.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day")
+        return
     days = [r["day"] for r in updates.select("day").distinct().collect()]
     if not days:
         return
