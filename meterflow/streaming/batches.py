@@ -55,6 +55,7 @@ def unseen_records(spark: SparkSession, batch: DataFrame, table: str, batch_id:
     """
     if not has_batches(spark, table):
         return batch
+    # One offset range per bus partition in the batch.
     ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     if not ranges:
         return batch

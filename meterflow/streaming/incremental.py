@@ -181,6 +181,7 @@ def upsert_current(spark: SparkSession, table: str, rows: DataFrame) -> None:
     if not fs.exists(spark, table):
         replace_partitions(spark, updates.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day")
         return
+    # One value per UTC day the batch covers: a handful, independent of the data volume.
     days = [r["day"] for r in updates.select("day").distinct().collect()]
     if not days:
         return
@@ -231,6 +232,7 @@ def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows:
     """
     table = tables.path("checked_filled")
     touched = rows.select(*SERIES_KEYS).distinct().withColumn("bucket", _series_bucket())
+    # At most SERIES_BUCKETS values.
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     if not buckets:
         return
