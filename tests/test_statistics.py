@@ -185,3 +185,24 @@ def test_cadence_audit_against_exact_medians(spark):
         n = len(gaps_)
         ranks = [i + 1 for i, g in enumerate(gaps_) if abs(g - r["median_spacing"]) < 1e-9]
         assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_lag_quantile_ranks_and_meters_per_day(spark):
+    d = data_dir("sf0.01")
+    con = duck(d)
+    lags = defaultdict(list)
+    lag_sql = sql._with() + f' SELECT "partition", {sql._LAG} FROM lineage WHERE t_measurement IS NOT NULL'
+    for part, lag in con.execute(lag_sql).fetchall():
+        lags[part].append(lag)
+    for r in rep.approx_arrival_lag_quantiles(spark, d).collect():
+        vals = sorted(lags[r["partition"]])
+        n = len(vals)
+        for q, est in ((0.5, r["lag_p50"]), (0.99, r["lag_p99"])):
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - est) <= 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+    meters_sql = sql._with() + (' SELECT "partition", ("timestamp" AT TIME ZONE \'UTC\')::DATE, count(DISTINCT device_id)'
+                                ' FROM lineage WHERE device_id IS NOT NULL GROUP BY ALL')
+    exact = {(p, day): c for p, day, c in con.execute(meters_sql).fetchall()}
+    got = {(r["partition"], r["day"]): r["meters_estimate"] for r in rep.approx_distinct_meters_per_day(spark, d).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
