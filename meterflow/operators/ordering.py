@@ -58,10 +58,6 @@ def with_buckets(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[Da
     return out, series, series + ["_bucket"]
 
 
-def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -137,8 +133,7 @@ def neighbours(
         cols.append(F.coalesce("_next_in", "_next_out").alias("_next_known"))
     if previous_row:
         cols.append(F.coalesce("_prev_row_in", "_prev_row_out").alias("_prev_row"))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *cols)
+    return joined.select(*df.columns, *cols)
 
 
 def running_before(
