@@ -96,3 +96,18 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
                         ("checked_filled", sql.VALIDATED_FILLED_BOTH_DRAINS_SQL), ("parsed", sql.STREAM_PARSED_SQL)]:
         problems = compare(read_output(spark, t, name), query, con)
         assert not problems, name + "\n" + "\n".join(problems)
+
+
+def test_watermark_rollup_counts_match_the_batch_rollup(spark, tmp_path):
+    """Within one drain nothing is late, so every closed hour counts its distinct measurements."""
+    from meterflow.plans import report_jobs as rep
+    from meterflow.sources.bus import table_files
+    from meterflow.streaming.rollup import run_hourly_rollup
+
+    d = data_dir("sf0.01")
+    out = str(tmp_path / "rollup")
+    run_hourly_rollup(spark, table_files(d, ["envelopes"]), out, str(tmp_path / "ck"))
+    emitted = {(r["device_id"], r["signal_name"], r["hour_start"]): r["readings"] for r in spark.read.parquet(out).collect()}
+    batch = {(r["device_id"], r["signal_name"], r["hour_start"]): r["readings"] for r in rep.hourly_rollup(spark, d).collect()}
+    assert emitted
+    assert all(batch.get(k) == v for k, v in emitted.items())
