@@ -28,3 +28,11 @@ def test_scan_reads_only_needed_columns(spark):
 def test_reports_use_partial_aggregation(spark):
     plan = physical(rep.hourly_rollup(spark, data_dir("sf0.001")))
     assert "partial_" in plan
+
+
+def test_envelopes_are_scanned_once_per_job(spark):
+    df = rj.checked(spark, data_dir("sf0.001"))
+    df.collect()
+    final = physical(df).split("== Initial Plan ==")[0]
+    assert final.count("envelopes.parquet") == 1
+    assert "ReusedExchange" in final
