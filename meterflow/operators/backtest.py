@@ -22,6 +22,7 @@ METHODS = ("midpoint", "linear", "previous", "next")
 
 
 def fill_method_backtest(current: DataFrame, every: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Held-out count, filled count and mean absolute error per fill method and signal."""
     base = current.select(*SERIES_KEYS, "t_measurement", "value", F.when(known(), F.lit(1)).otherwise(F.lit(0)).alias("_usable"))
     numbered = running_before(base, SERIES_KEYS, ["t_measurement"], time_bucket("t_measurement", bucket_seconds),
                               "_usable", "_nr", how="sum", inclusive=True)

@@ -22,6 +22,7 @@ STORED_COLUMNS = CURRENT_COLUMNS + ["timestamp"]
 
 
 def keyed(readings: DataFrame) -> DataFrame:
+    """Readings that can take part in the current table: series keys and measurement time present."""
     return readings.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
 
 
@@ -57,4 +58,5 @@ def merge_current(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def public_view(current: DataFrame) -> DataFrame:
+    """The current table's published columns, without the stored broker timestamp."""
     return current.select(*CURRENT_COLUMNS)

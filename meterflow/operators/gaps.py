@@ -206,16 +206,19 @@ def gap_ticks(readings: DataFrame, step: int = 10, lag: int = 10, bucket_seconds
 
 
 def with_next_time(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Timed readings with the next reading's measurement time (``next_t_measurement``)."""
     nb = observed_neighbours(readings, bucket_seconds, known_before=False, known_after=False)
     return nb.select(*READING_COLUMNS, F.col("_next_t").alias("next_t_measurement"))
 
 
 def with_forward_fill(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Timed readings with the latest known value at or before each (``prev_value``)."""
     nb = observed_neighbours(readings, bucket_seconds, next_time=False, known_after=False)
     return nb.select(*READING_COLUMNS, F.col("_prev_known")["v"].alias("prev_value"))
 
 
 def with_backward_fill(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Timed readings with the earliest known value at or after each (``next_value``)."""
     nb = observed_neighbours(readings, bucket_seconds, next_time=False, known_before=False)
     return nb.select(*READING_COLUMNS, F.coalesce(F.col("value"), F.col("_next_known")["v"]).alias("next_value"))
 

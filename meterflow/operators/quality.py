@@ -30,10 +30,12 @@ ORDER_LABEL = "Consistency check failed"
 
 
 def not_null_check() -> Column:
+    """Both times and the value are present; NaN counts as present."""
     return F.col("t_measurement").isNotNull() & F.col("t_report").isNotNull() & F.col("value").isNotNull()
 
 
 def time_order_check() -> Column:
+    """The report time is strictly before the measurement time; NULL when either is missing."""
     return F.col("t_report") < F.col("t_measurement")
 
 
@@ -81,14 +83,17 @@ def verdict(n: Column, r: Column, c: Column) -> tuple[Column, Column]:
 
 
 def flag_not_null(readings: DataFrame) -> DataFrame:
+    """Readings with the ``not_null`` check column."""
     return readings.select("*", not_null_check().alias("not_null"))
 
 
 def flag_time_order(readings: DataFrame) -> DataFrame:
+    """Readings with the ``time_order_ok`` check column."""
     return readings.select("*", time_order_check().alias("time_order_ok"))
 
 
 def flag_range(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings with the ``in_range`` check column against the rules."""
     cols = readings.columns
     return with_rule_sets(readings, rules).select(*cols, range_check().alias("in_range"))
 

@@ -26,10 +26,11 @@ def known(col: str = "value") -> Column:
 
 
 def known_value(col: str = "value") -> Column:
+    """The value where usable, else NULL, so aggregates skip NULL and NaN alike."""
     return F.when(known(col), F.col(col))
 
 
-def _value_stats(prefix: str = "") -> list[Column]:
+def _value_stats() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(~known(), F.lit(1))).alias("null_values"),
@@ -40,16 +41,19 @@ def _value_stats(prefix: str = "") -> list[Column]:
 
 
 def hourly_rollup(current: DataFrame) -> DataFrame:
+    """Readings, missing values and the range and mean of usable values per series and UTC hour."""
     return current.groupBy(*SERIES_KEYS, hour_start(F.col("t_measurement")).alias("hour_start")).agg(*_value_stats())
 
 
 def resample_mean(current: DataFrame, width_seconds: int = 900) -> DataFrame:
+    """Readings and mean usable value per series and fixed-width UTC interval."""
     return current.groupBy(*SERIES_KEYS, interval_start(F.col("t_measurement"), width_seconds).alias("interval_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg(known_value()).alias("mean_value")
     )
 
 
 def daily_energy_totals(current: DataFrame) -> DataFrame:
+    """Imported and exported active energy per meter and UTC day, over usable values."""
     energy = current.where(F.col("signal_name").isin(IMPORT_SIGNAL, EXPORT_SIGNAL))
     return energy.groupBy("device_id", utc_day(F.col("t_measurement")).alias("day")).agg(
         F.sum(F.when(F.col("signal_name") == IMPORT_SIGNAL, known_value())).alias("import_total"),
@@ -59,12 +63,14 @@ def daily_energy_totals(current: DataFrame) -> DataFrame:
 
 
 def latest_per_series(current: DataFrame) -> DataFrame:
+    """Last measurement time and last usable value with its time, per series."""
     last_known = F.max(F.when(known(), F.struct(F.col("t_measurement").alias("t"), F.col("value").alias("v"))))
     agg = current.groupBy(*SERIES_KEYS).agg(F.max("t_measurement").alias("last_seen"), last_known.alias("_lk"))
     return agg.select(*SERIES_KEYS, "last_seen", F.col("_lk.t").alias("last_value_time"), F.col("_lk.v").alias("last_value"))
 
 
 def device_inventory(current: DataFrame) -> DataFrame:
+    """Signals, readings and time range per meter, in two partial-aggregate levels."""
     per_series = current.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.min("t_measurement").alias("lo"), F.max("t_measurement").alias("hi")
     )
@@ -77,6 +83,7 @@ def device_inventory(current: DataFrame) -> DataFrame:
 
 
 def signal_summary(current: DataFrame) -> DataFrame:
+    """Meters, readings, missing values and value range per signal, in two aggregate levels."""
     per_meter = current.groupBy("signal_name", "device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(~known(), F.lit(1))).alias("null_values"),
@@ -109,6 +116,7 @@ def top_meters(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def report_lag_deviation(current: DataFrame, expected_lag: int = 10, tolerance: int = 1) -> DataFrame:
+    """Readings whose report lead differs from the expected lag by more than the tolerance."""
     dev = ((F.col("t_measurement") - F.col("t_report")) - F.lit(expected_lag)).cast(TIME_DIFF_TYPE)
     return current.where(F.col("t_report").isNotNull() & (F.abs(dev) > tolerance)).select(
         *SERIES_KEYS, "t_measurement", "t_report", dev.alias("deviation_seconds")
@@ -253,12 +261,14 @@ def hourly_completeness(current: DataFrame, settings: DataFrame | None, default_
 
 
 def failure_label_counts(checked: DataFrame) -> DataFrame:
+    """Rows per (signal, message) and their share of the signal's rows."""
     counts = checked.groupBy("signal_name", "test_output").agg(F.count(F.lit(1)).alias("readings"))
     w = Window.partitionBy("signal_name")
     return counts.select("signal_name", "test_output", "readings", (F.col("readings") / F.sum("readings").over(w)).alias("share"))
 
 
 def daily_pass_rate(checked: DataFrame) -> DataFrame:
+    """Readings, passes and pass rate per meter and UTC day of checked readings."""
     rows = checked.where(F.col("device_id").isNotNull() & F.col("t_measurement").isNotNull())
     agg = rows.groupBy("device_id", utc_day(F.col("t_measurement")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("all_tests_passed"), F.lit(1))).alias("passed")

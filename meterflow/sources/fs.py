@@ -16,11 +16,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder; empty when it does not exist."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []

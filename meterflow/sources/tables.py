@@ -55,6 +55,7 @@ SETTINGS_SCHEMA = StructType(
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

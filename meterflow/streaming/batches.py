@@ -21,14 +21,17 @@ from meterflow.sources import fs
 
 
 def batch_path(table: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows inside a table."""
     return posixpath.join(table, f"batch_id={batch_id}")
 
 
 def has_batches(spark: SparkSession, table: str) -> bool:
+    """Whether a table holds any micro-batch folder."""
     return any(n.startswith("batch_id=") for n in fs.child_names(spark, table))
 
 
 def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a streaming checkpoint has logged any offsets."""
     return any(not n.startswith(".") for n in fs.child_names(spark, posixpath.join(checkpoint, "offsets")))
 
 
@@ -68,14 +71,17 @@ def unseen_records(spark: SparkSession, batch: DataFrame, table: str, batch_id:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch's rows into its own folder, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers present in a versioned table, ascending."""
     return sorted(int(n.split("=", 1)[1]) for n in fs.child_names(spark, table) if n.startswith("version="))
 
 
 def version_path(table: str, version: int) -> str:
+    """Folder of one version of a versioned table."""
     return posixpath.join(table, f"version={version}")
 
 
@@ -92,6 +98,7 @@ def read_version_at_most(spark: SparkSession, table: str, at_most: int, schema:
 
 
 def read_latest_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest version of a versioned table; empty when there is none."""
     vs = versions(spark, table)
     if not vs:
         return spark.createDataFrame([], schema)

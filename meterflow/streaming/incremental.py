@@ -245,6 +245,7 @@ def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows:
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """A day-partitioned current-readings table in its published columns."""
     return cur.public_view(read_partitioned(spark, table, CURRENT_SCHEMA, "day"))
 
 

@@ -20,6 +20,7 @@ from meterflow.operators.reports import known, known_value
 
 
 def hourly_rollup_stream(envelopes: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """The streaming hourly rollup of an envelope stream (see the module docstring)."""
     parsed = envelopes.select(*reading_columns(parse_payload(F.col("value"))))
     readings = parsed.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
     timed = readings.withColumn("measured_at", epoch_to_timestamp(F.col("t_measurement"))).withWatermark("measured_at", lateness)
@@ -35,6 +36,7 @@ def hourly_rollup_stream(envelopes: DataFrame, lateness: str = "1 hour") -> Data
 
 
 def run_hourly_rollup(spark: SparkSession, source, output: str, checkpoint: str, lateness: str = "1 hour") -> None:
+    """One run of the hourly rollup: append the hours the watermark closes, then stop."""
     query = (
         hourly_rollup_stream(source.read(spark), lateness)
         .writeStream.format("parquet")
