@@ -9,59 +9,39 @@ demands have the largest dot product with what is left of all three.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Token ids don't span a single space between two other characters, so the
-# text between such spaces can be looked up once tokenized.
-_UNIT = re.compile(r"(?<=\S) (?=\S)")
-_MOST_KEPT = 200_000
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
+    """Tokenizer from a file of base64 tokens and their ids; no text is read as a special token."""
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    return Tokenizer.from_file(path)
 
-
-class TokenIds:
-    """Token ids of texts as little-endian 32-bit bytes; units already seen are looked up."""
-
-    def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[str, bytes] = {}
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, as ``encode(text, add_special_tokens=False)`` gives them."""
-        for text in texts:
-            first, *rest = _UNIT.split(text)
-            new = list({u for u in rest if u not in self.known})
-            coded = self.tokenizer.encode_batch_fast([first, *[" " + u for u in new]], add_special_tokens=False)
-            ids = [np.array(c.ids, "<u4").tobytes() for c in coded]
-            self.known.update(zip(new, ids[1:]))
-            yield b"".join([ids[0], *map(self.known.__getitem__, rest)])
-            if len(self.known) > _MOST_KEPT:
-                self.known.clear()
-
-
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks_path: str, end_id: int, max_tokens: int) -> DataFrame:
     """Pieces of every document: full sequences from its start, then the rest."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, end = TokenIds(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer = byte_bpe(ranks_path)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], coder.of([t or "" for t in batch["text"]])):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = np.array([*tokenizer.encode_ordinary(text or ""), end_id], "<u4").tobytes()
                 for at in range(0, len(ids), 4 * max_tokens):
                     piece = ids[at : at + 4 * max_tokens]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -120,7 +100,7 @@ def pack_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int = 1, max_tokens: int = 2048, shard_documents: int = 8192
+    docs: DataFrame, ranks_path: str, end_id: int = 1, max_tokens: int = 2048, shard_documents: int = 8192
 ) -> DataFrame:
     """Every token of every document in exactly one place of one sequence.
 
@@ -131,5 +111,5 @@ def pack_documents(
     table gives no rows.
     """
     shards = max(1, round(docs.count() / shard_documents))
-    pieces = tokenized_pieces(docs, tokenizer_path, end_id, max_tokens)
+    pieces = tokenized_pieces(docs, ranks_path, end_id, max_tokens)
     return pack_pieces(pieces.withColumn("loss_tokens", F.col("length")), shards, max_tokens, max_loss_tokens=max_tokens)

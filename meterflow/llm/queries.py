@@ -38,7 +38,7 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
 
 
