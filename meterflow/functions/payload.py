@@ -1,4 +1,4 @@
-"""The reading payload: its schema and a permissive JSON parser.
+"""The reading payload: its schema and its parser.
 
 A payload is one JSON object with the fields t_measurement, t_report,
 device_id, signal_name and value.  Times may be JSON numbers or strings that
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from meterflow.functions.times import TIME_TYPE
 
@@ -30,11 +30,11 @@ READING_SCHEMA = StructType(
     ]
 )
 
-# Spark's JSON reader accepts NaN/Infinity literals and keeps the fields that
-# did parse when another field has the wrong type.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# NaN may stand for a number; in all else standard JSON decides.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-_FIELD_MAP = MapType(StringType(), StringType())
+_RAW_READING = "array<struct<" + ", ".join(f"{c}: variant" for c in READING_COLUMNS) + ">>"
+_NUMBER = "^(BIGINT|DECIMAL|DOUBLE|FLOAT|INT|SMALLINT|TINYINT)"
 
 
 def payload_text(value: Column) -> Column:
@@ -42,14 +42,42 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _one_object(value: Column, schema: str) -> Column:
+    """The payload read as one JSON object; NULL if it is anything else.
+
+    The JSON reader stops after the first value it finds.  As the first of two
+    array elements, a payload with anything after its object, or with several
+    objects, doesn't give exactly two elements.
+    """
+    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(",null]")), schema, JSON_OPTIONS)
+    return F.when(F.size(elements) == 2, elements[0])
+
+
+def _kind(field: Column) -> Column:
+    """JSON type of a field as Spark names it, e.g. STRING or DECIMAL(3,1)."""
+    return F.schema_of_variant(field)
+
+
+def _as_json_type(field: Column, dtype: DataType) -> Column:
+    """A field of a reading in its column type; NULL when the payload holds another JSON type."""
+    kind, read = _kind(field), F.try_variant_get(field, "$", dtype.simpleString())
+    if isinstance(dtype, StringType):
+        return F.when(kind == "STRING", read)
+    # Times may also be strings that hold a number.
+    return F.when(kind.rlike(_NUMBER if isinstance(dtype, DoubleType) else f"{_NUMBER}|^STRING"), read)
+
+
 def parse_payload(value: Column) -> Column:
     """Parse a payload column (binary or string) into a reading struct.
 
     The struct is never NULL: an unparsable payload gives a struct whose five
     fields are NULL, so the reading row is kept and later checks flag it.
     """
-    parsed = F.from_json(payload_text(value), READING_SCHEMA, JSON_OPTIONS)
-    return F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING_SCHEMA.fields]))
+    # As the argument of a function over an array, the parsed object is computed once, not once a field.
+    return F.transform(
+        F.array(_one_object(value, _RAW_READING)),
+        lambda raw: F.struct(*[_as_json_type(raw[f.name], f.dataType).alias(f.name) for f in READING_SCHEMA.fields]),
+    )[0]
 
 
 def reading_columns(parsed: Column) -> list[Column]:
@@ -58,16 +86,14 @@ def reading_columns(parsed: Column) -> list[Column]:
 
 
 def top_level_fields(value: Column) -> Column:
-    """Comma-joined, byte-ordered top-level field names; NULL unless one JSON object."""
-    fields = F.from_json(payload_text(value), _FIELD_MAP, JSON_OPTIONS)
-    return F.when(fields.isNotNull(), F.array_join(F.array_sort(F.map_keys(fields)), ","))
+    """Comma-joined, byte-ordered distinct top-level field names; NULL unless one JSON object."""
+    fields = _one_object(value, "array<map<string, variant>>")
+    return F.when(fields.isNotNull(), F.array_join(F.array_sort(F.array_distinct(F.map_keys(fields))), ","))
 
 
 def time_is_quoted(value: Column) -> Column:
     """TRUE when the payload's t_measurement is a JSON string rather than a number."""
-    as_text = F.from_json(payload_text(value), StructType([StructField("t_measurement", StringType())]), JSON_OPTIONS)
-    as_number = F.from_json(payload_text(value), StructType([StructField("t_measurement", DoubleType())]), JSON_OPTIONS)
-    return as_text["t_measurement"].isNotNull() & as_number["t_measurement"].isNull()
+    return F.coalesce(_kind(_one_object(value, _RAW_READING)["t_measurement"]) == "STRING", F.lit(False))
 
 
 def coerce_readings(df):

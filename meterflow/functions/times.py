@@ -66,4 +66,4 @@ def timestamp_to_epoch(ts: Column) -> Column:
 
 def format_epoch(t: Column) -> Column:
     """Plain decimal text with exactly seven decimals; NULL stays NULL."""
-    return as_time(t).cast("string")
+    return F.call_function("format_number", as_time(t), F.lit("0.0000000"))

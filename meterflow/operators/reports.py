@@ -238,7 +238,10 @@ def with_step(df: DataFrame, settings: DataFrame | None, default_step: int = 10)
 
 
 def hourly_completeness(current: DataFrame, settings: DataFrame | None, default_step: int = 10) -> DataFrame:
-    """Share of cadence slots starting in each hour that hold a reading, over each series' hour range."""
+    """Share of cadence slots starting in each hour that hold a reading, over each series' hour range.
+
+    An hour in which no slot starts, as with steps above an hour, has no share.
+    """
     stepped = with_step(current.select(*SERIES_KEYS, "t_measurement"), settings, default_step)
     sec = whole_seconds(F.col("t_measurement"))
     slots = stepped.select(*SERIES_KEYS, "_step", floor_to(sec, F.col("_step")).alias("_slot"), floor_to(sec, 3600).alias("_hour"))
@@ -256,7 +259,7 @@ def hourly_completeness(current: DataFrame, settings: DataFrame | None, default_
         F.timestamp_seconds("_h").alias("hour_start"),
         F.coalesce("slots", F.lit(0)).cast("bigint").alias("slots"),
         expected.cast("bigint").alias("expected_slots"),
-        (F.coalesce("slots", F.lit(0)) / expected).cast("double").alias("completeness"),
+        (F.coalesce("slots", F.lit(0)) / F.nullif(expected, F.lit(0))).cast("double").alias("completeness"),
     )
 
 
@@ -323,25 +326,26 @@ def series_quality(lineage_checked: DataFrame, slot_seconds: int = 10) -> DataFr
 
 def cadence_audit(current: DataFrame, settings: DataFrame, tolerance: float = 0.5, accuracy: int = 10000,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Configured cadence against the observed median spacing of each series.
-
-    A series whose median spacing between consecutive readings lies more
-    than ``tolerance`` times its configured step away from that step (or
-    that has no settings row) is flagged, since gap filling on a wrong step
-    invents or hides gaps.  The median comes from a mergeable quantile
-    sketch, so a hot series costs one sketch per task.
+    """Configured cadence against the smallest common spacing of each series.
+
+    Meters skip many ticks, so the spacing that a tenth of the readings keep
+    or undercut tells a series' step.  A series for which it lies more than
+    ``tolerance`` times the configured step away from that step, or that has
+    no settings row, is flagged, since gap filling on a wrong step invents or
+    hides gaps; so is a configured series that sends nothing.  The quantile
+    comes from a mergeable sketch, so a hot series costs one sketch per task.
     """
     nb = neighbours(current.select(*SERIES_KEYS, "t_measurement", "value"), SERIES_KEYS, ["t_measurement"],
                     "t_measurement", "value", bucket_seconds, known_before=False, known_after=False)
     spacing = (F.col("_next_t") - F.col("t_measurement")).cast("double")
     observed = nb.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.percentile_approx(spacing, 0.5, accuracy).alias("median_spacing"),
+        F.percentile_approx(spacing, 0.1, accuracy).alias("common_spacing"),
     )
     conf = settings.select(*SERIES_KEYS, F.col("step_seconds").cast("int").alias("configured_step"))
-    joined = observed.join(conf, on=SERIES_KEYS, how="left")
-    ok = F.col("configured_step").isNotNull() & (
-        F.col("median_spacing").isNull()
-        | (F.abs(F.col("median_spacing") - F.col("configured_step")) <= tolerance * F.col("configured_step"))
+    joined = observed.join(conf, on=SERIES_KEYS, how="full").fillna(0, "readings")
+    ok = F.col("configured_step").isNotNull() & (F.col("readings") > 0) & (
+        F.col("common_spacing").isNull()
+        | (F.abs(F.col("common_spacing") - F.col("configured_step")) <= tolerance * F.col("configured_step"))
     )
-    return joined.select(*SERIES_KEYS, "readings", "configured_step", "median_spacing", ok.alias("matches_configuration"))
+    return joined.select(*SERIES_KEYS, "readings", "configured_step", "common_spacing", ok.alias("matches_configuration"))

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import READING_SCHEMA
+from meterflow.functions.times import format_epoch
 from meterflow.operators import gaps, quality
 from meterflow.operators.records import encode_messages, parse_readings
+from meterflow.operators.reports import cadence_audit, hourly_completeness
 
 # Payloads and readings in this module are made up for the test, including the deliberately broken ones.
 FULL = '{"t_measurement": 1700000000.5, "t_report": 1699999990.5, "device_id": "m1", "signal_name": "s", "value": 7}'
@@ -41,6 +43,55 @@ def test_parse_cases(spark, payload, expected):
     assert tuple(parse_one(spark, payload)) == expected
 
 
+@pytest.mark.parametrize(
+    "payload",
+    [FULL + " xyz", FULL + FULL, FULL + "," + FULL, "{'device_id': 'm1'}", "[" + FULL + "]", FULL[:-1], "7", "null", ""],
+)
+def test_anything_but_one_json_object_gives_no_reading(spark, payload):
+    assert tuple(parse_one(spark, payload)) == (None,) * 5
+
+
+@pytest.mark.parametrize(
+    "fields,expected",
+    [
+        ('"device_id": 123, "signal_name": "s"', (None, None, None, "s", None)),
+        ('"device_id": {"a": 1}, "signal_name": true', (None,) * 5),
+        ('"value": "NaN", "device_id": "m1"', (None, None, "m1", None, None)),
+        ('"value": "-INF", "t_report": true', (None,) * 5),
+        ('"t_report": "17,5", "t_measurement": "17.5"', (Decimal("17.5"), None, None, None, None)),
+    ],
+)
+def test_fields_of_another_json_type_are_null(spark, fields, expected):
+    assert tuple(parse_one(spark, "{" + fields + "}")) == expected
+
+
+def test_completeness_with_steps_above_an_hour(spark):
+    rows = [(Decimal(t), "m1", "s") for t in (0, 7200, 14400)]
+    current = spark.createDataFrame(rows, "t_measurement decimal(17,7), device_id string, signal_name string")
+    settings = spark.createDataFrame([("m1", "s", 7200)], "device_id string, signal_name string, step_seconds int")
+    shares = [r["completeness"] for r in hourly_completeness(current, settings).orderBy("hour_start").collect()]
+    assert shares == [1.0, None, 1.0, None, 1.0]
+
+
+def test_cadence_audit_allows_skipped_ticks_and_lists_silent_series(spark):
+    rows = [(Decimal(t), "m1", "s", 1.0) for t in (0, 20, 40, 50, 70, 90, 100, 120)]
+    current = spark.createDataFrame(rows, "t_measurement decimal(17,7), device_id string, signal_name string, value double")
+    settings = spark.createDataFrame([("m1", "s", 10), ("m2", "s", 10)], "device_id string, signal_name string, step_seconds int")
+    found = {r["device_id"]: (r["readings"], r["matches_configuration"]) for r in cadence_audit(current, settings).collect()}
+    assert found == {"m1": (8, True), "m2": (0, False)}
+
+
+def test_formatted_times_have_seven_decimals_whatever_the_ansi_mode(spark):
+    times = spark.createDataFrame([(Decimal(t),) for t in ("0", "0.0000001", "-1.5", "1700000000.1234567")], "t decimal(17,7)")
+    expected = ["0.0000000", "0.0000001", "-1.5000000", "1700000000.1234567"]
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert [r[0] for r in times.select(format_epoch(F.col("t"))).collect()] == expected
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_parse_nan_value_and_binary_payload(spark):
     row = parse_one(spark, '{"value": NaN, "device_id": "m"}')
     assert row["value"] != row["value"]
