@@ -95,22 +95,29 @@ def forest_pairs(reps: DataFrame, most_region: int) -> DataFrame:
     starts = range(1, HASHES + 1, HASHES // TREES)
     trees = [F.struct(F.lit(at).alias("tree"), F.slice(ring, at, DEPTH).alias("key")) for at in starts]
     rows = reps.select("doc_id", F.inline(F.array(*trees))).withColumn("first", F.col("key")[0])
-    # Regions with too many rows to sort in one task are told apart by the whole key, and equal keys by parts.
+    # Regions with too many rows to sort in one task are told apart by the whole key.  Too many equal keys are
+    # sorted in parts, which their first document ties together.
     crowded = rows.groupBy("tree", "first").agg(F.count(F.lit(1)).alias("near")).where(F.col("near") > most_region)
-    equal = rows.groupBy("tree", "key").agg(F.count(F.lit(1)).alias("same")).where(F.col("same") > most_region)
+    equal = (
+        rows.groupBy("tree", "key")
+        .agg(F.count(F.lit(1)).alias("same"), F.min("doc_id").alias("leader"))
+        .where(F.col("same") > most_region)
+    )
     placed = rows.join(crowded, ["tree", "first"], "left").join(equal, ["tree", "key"], "left").select(
         "doc_id",
         "tree",
         "key",
         "first",
+        "leader",
         F.when(F.col("near").isNotNull(), F.xxhash64("key")).alias("deep"),
         F.pmod(F.xxhash64("doc_id"), F.coalesce(F.ceil(F.col("same") / most_region), F.lit(1))).alias("part"),
     )
     order = Window.partitionBy("tree", "first", "deep", "part").orderBy("key", "doc_id")
+    before = [f"n{n}" for n in range(1, NEIGHBOURS + 1)]
     return (
-        placed.select("doc_id", *[F.lag("doc_id", n).over(order).alias(f"n{n}") for n in range(1, NEIGHBOURS + 1)])
-        .select("doc_id", F.explode(F.array(*[f"n{n}" for n in range(1, NEIGHBOURS + 1)])).alias("other"))
-        .where("other IS NOT NULL")
+        placed.select("doc_id", "leader", *[F.lag("doc_id", i + 1).over(order).alias(n) for i, n in enumerate(before)])
+        .select("doc_id", F.explode(F.array("leader", *before)).alias("other"))
+        .where("other <> doc_id")
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
         .distinct()
     )

@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template removed.
 
 Every page is parsed into elements.  The hash of each container element's
-markup is counted per host, over pages with different main text, and elements
+markup is counted per host, over pages with different texts, and elements
 that recur on many pages of their host are that site's template.  They are
 deleted, together with elements whose tag or class says that they are menus,
 adverts, forms, comments and the like.
@@ -145,15 +145,15 @@ def _hash(page: str, element: Element) -> int:
 
 
 def element_hashes(page: str) -> tuple[list[int], int]:
-    """Hashes of the page's container elements that hold no main part, and one of its longest text."""
+    """Hashes of the page's container elements that hold no main part, and one of all its text."""
     root = parse_page(page)
     mains = [m for m in main_elements(root) if m is not root]
-    longest, hashes = "", set()
+    text, hashes = [], set()
     for element in root.elements():
-        longest = max([longest, *(p for p in element.parts if isinstance(p, str))], key=len)
+        text += [p for p in element.parts if isinstance(p, str)]
         if element.tag in CONTAINERS and not any(_inside(m, element) for m in mains):
             hashes.add(_hash(page, element))
-    digest = hashlib.blake2b(longest.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    digest = hashlib.blake2b("".join(text).encode("utf-8", "surrogatepass"), digest_size=8).digest()
     return sorted(hashes), int.from_bytes(digest, "big", signed=True)
 
 
@@ -187,7 +187,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     """Main text of every page: page_id, url, text and n_chars (its code points).
 
     An element is template if it recurs on at least ``least_pages`` pages of
-    its host and on ``least_share`` of them, pages with equal main text
+    its host and on ``least_share`` of them, pages with equal texts
     counting once.  NULL or empty html gives an empty text; a page without a
     host is cleaned by tags and classes alone; repeated rows are extracted
     each; other columns are ignored.
