@@ -26,8 +26,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """Indexes of each row's k nearest other rows, found in blocks."""
     k, found = min(k, len(vectors) - 1), []
-    for at in range(0, len(vectors), 1024):
-        near = vectors[at : at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 256):
+        near = vectors[at : at + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
@@ -92,13 +92,19 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def train_router(vectors: DataFrame, parts: int, sample_rows: int, k: int = 10) -> np.ndarray:
-    """Router fitted on at most ``sample_rows`` vectors, those whose ids hash lowest."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    if parts == 1 or len(sample) <= parts:
-        return np.zeros((len(sample["embedding"].iloc[0]) + 1 if len(sample) else 1, 1))
-    rows = unit(_matrix(sample["embedding"]))
-    graph = neighbour_graph(rows, k)
-    return fit_router(rows, neighbour_shares(graph, partition_graph(rows, graph, parts), parts))
+    """Router fitted in one task on at most ``sample_rows`` vectors, those whose ids hash lowest."""
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        rows = unit(_matrix(sample.sort_values("vec_id")["embedding"]))
+        weights = np.zeros((rows.shape[1] + 1, 1))
+        if 1 < parts < len(rows):
+            graph = neighbour_graph(rows.astype(np.float32), k)
+            weights = fit_router(rows, neighbour_shares(graph, partition_graph(rows, graph, parts), parts))
+        return pd.DataFrame({"row": range(len(weights)), "weights": list(weights)})
+
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+    fitted = sample.groupBy(F.lit("all")).applyInPandas(fit, "row int, weights array<double>").orderBy("row").collect()
+    return np.array([r["weights"] for r in fitted])
 
 
 def _nearest(k: int):
