@@ -34,6 +34,7 @@ READING_SCHEMA = StructType(
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 _RAW_READING = "array<struct<" + ", ".join(f"{c}: variant" for c in READING_COLUMNS) + ">>"
+_NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE|FLOAT|INT|SMALLINT|TINYINT)"
 
 
@@ -80,6 +81,20 @@ def parse_payload(value: Column) -> Column:
     )[0]
 
 
+def array_elements(value: Column) -> Column:
+    """The elements of a payload that is one JSON array; NULL if it is anything else."""
+    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(",null]")), "array<array<variant>>", JSON_OPTIONS)
+    return F.when(F.size(elements) == 2, elements[0])
+
+
+def parse_element(element: Column) -> Column:
+    """An array element as a reading struct, by the rules for a payload; NULL unless it is an object."""
+    fields = [
+        _as_json_type(F.try_variant_get(element, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in READING_SCHEMA.fields
+    ]
+    return F.when(_kind(element).startswith("OBJECT"), F.struct(*fields))
+
+
 def reading_columns(parsed: Column) -> list[Column]:
     """The five reading columns of a parsed struct, in table order."""
     return [parsed[c].alias(c) for c in READING_COLUMNS]
@@ -102,9 +117,11 @@ def coerce_readings(df):
     Times become DECIMAL(17,7) and value DOUBLE; text that is not a number
     becomes NULL instead of failing the job, and series keys are kept as text.
     """
-    return df.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in READING_SCHEMA.fields
-        ]
-    )
+    def typed(f: StructField) -> Column:
+        if f.name not in df.columns:
+            return F.lit(None).cast(f.dataType)
+        text = F.col(f.name).cast("string")
+        # A cast alone would also take Java's forms of a double, such as 1d.
+        return text if isinstance(f.dataType, StringType) else F.when(text.rlike(_NUMBER_TEXT), text.try_cast(f.dataType))
+
+    return df.select(*[typed(f).alias(f.name) for f in READING_SCHEMA.fields])

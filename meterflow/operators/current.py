@@ -12,7 +12,9 @@ delivered many times costs one row per task, not one group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CURRENT_KEY = ["device_id", "signal_name", "t_measurement"]
@@ -26,9 +28,14 @@ def keyed(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
 
 
-def latest_by_key(rows: DataFrame) -> DataFrame:
-    """Reduce rows in stored form (or lineage readings) to one winner per key."""
-    win = F.max(F.struct("timestamp", "partition", "offset", "topic", "t_report", "value")).alias("_w")
+def latest_by_key(rows: DataFrame, position: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Reduce rows in stored form (or lineage readings) to one winner per key.
+
+    ``position`` names a column that orders several readings of one record;
+    ``extra`` columns of the winner are kept.
+    """
+    order = ["timestamp", "partition", "offset", *([position] if position else [])]
+    win = F.max(F.struct(*order, "topic", "t_report", "value", *extra)).alias("_w")
     agg = keyed(rows).groupBy(*CURRENT_KEY).agg(win)
     return agg.select(
         "t_measurement",
@@ -40,6 +47,7 @@ def latest_by_key(rows: DataFrame) -> DataFrame:
         F.col("_w.partition").alias("partition"),
         F.col("_w.offset").alias("offset"),
         F.col("_w.timestamp").alias("timestamp"),
+        *[F.col(f"_w.{c}").alias(c) for c in extra],
     )
 
 
@@ -60,3 +68,20 @@ def merge_current(existing: DataFrame, updates: DataFrame) -> DataFrame:
 def public_view(current: DataFrame) -> DataFrame:
     """The current table's published columns, without the stored broker timestamp."""
     return current.select(*CURRENT_COLUMNS)
+
+
+def clean_name(name: Column) -> Column:
+    """A name with A-Z in lower case, runs of Unicode white space as one space, and none at either end."""
+    spaced = F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
+    return F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def unified_readings(lineage: DataFrame) -> DataFrame:
+    """Current readings of series joined under their cleaned names; ``renamed`` marks winners whose names changed."""
+    device, signal = clean_name(F.col("device_id")), clean_name(F.col("signal_name"))
+    renamed = (device != F.col("device_id")) | (signal != F.col("signal_name"))
+    cleaned = lineage.select(
+        "t_measurement", "t_report", device.alias("device_id"), signal.alias("signal_name"), "value",
+        "topic", "partition", "offset", "timestamp", renamed.alias("renamed"),
+    )
+    return latest_by_key(cleaned, extra=("renamed",)).drop("timestamp")

@@ -114,6 +114,7 @@ def fill_gaps(
     flags: bool = False,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     keys: Sequence[str] = SERIES_KEYS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add rows across gaps and impute every missing value.
 
@@ -121,9 +122,11 @@ def fill_gaps(
     fill_method, fill_value), each configured series uses its own step, lag
     and method; the others use the arguments.  With ``flags``, the output
     gains ``generated`` and ``imputed`` columns.  ``keys`` name the columns
-    that identify a series.
+    that identify a series.  ``carry`` names further columns of the readings;
+    an added row takes them from the reading before its gap.  With them comes
+    ``waiting``: TRUE for a missing value that no known one follows yet.
     """
-    cols = reading_columns(keys)
+    cols = [*reading_columns(keys), *carry]
     if method not in FILL_METHODS:
         raise ValueError(f"unknown fill method {method!r}; expected one of {FILL_METHODS}")
     timed = readings.where(F.col("t_measurement").isNotNull())
@@ -188,6 +191,9 @@ def fill_gaps(
         filled.cast("double").alias("value"),
     ]
     untimed_cols = [F.col(c) for c in cols]
+    if carry:
+        out_cols += [*[F.col(c) for c in carry], (raw_value.isNull() & F.col("_next_known").isNull()).alias("waiting")]
+        untimed_cols += [F.lit(False).alias("waiting")]
     if flags:
         out_cols += [generated.alias("generated"), raw_value.isNull().alias("imputed")]
         untimed_cols += [F.lit(False).alias("generated"), F.col("value").isNull().alias("imputed")]
@@ -199,8 +205,10 @@ def gap_ticks(readings: DataFrame, step: int = 10, lag: int = 10, bucket_seconds
               keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The stamped rows that fill each gap (edges layout), without values."""
     gaps = gap_rows(readings, step, bucket_seconds, keys)
-    k = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("ticks") - 1, F.lit(1).cast("bigint")))
-    ticks = gaps.select(*keys, "gap_start", k.alias("_k"))
+    one = F.lit(1).cast("bigint")
+    chunks = gaps.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("ticks") - 1, F.lit(TICK_CHUNK).cast("bigint"))).alias("_from"))
+    last = F.least(F.col("ticks") - 1, F.col("_from") + (TICK_CHUNK - 1))
+    ticks = chunks.select(*keys, "gap_start", F.explode(F.sequence(F.col("_from"), last, one)).alias("_k"))
     t = (whole_seconds(F.col("gap_start")) + F.lit(step) * F.col("_k")).cast(TIME_TYPE)
     return ticks.select(*keys, "gap_start", t.alias("t_measurement"), (t - lag).cast(TIME_TYPE).alias("t_report"))
 

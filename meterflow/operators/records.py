@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.payload import (
     READING_COLUMNS,
+    array_elements,
+    parse_element,
     parse_payload,
     payload_text,
     reading_columns,
@@ -86,6 +88,18 @@ def quarantine_malformed(records: DataFrame) -> DataFrame:
     )
 
 
+def batched_readings(records: DataFrame) -> DataFrame:
+    """Readings inside payloads that hold a JSON array, with their place in it; elements without a reading give no row.
+
+    An array with an object that repeats a field name can't be read and gives none.
+    """
+    elements = records.select("topic", "partition", "offset", "timestamp", F.posexplode(array_elements(F.col("value"))).alias("position", "_e"))
+    parsed = elements.select("topic", "partition", "offset", "timestamp", "position", parse_element(F.col("_e")).alias("_r"))
+    return parsed.where(~no_reading(F.col("_r"))).select(
+        "topic", "partition", "offset", "timestamp", "position", *reading_columns(F.col("_r"))
+    )
+
+
 def encode_messages(readings: DataFrame) -> DataFrame:
     """Readings as unkeyed bus messages whose JSON payload parses back to the same reading.
 

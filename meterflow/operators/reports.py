@@ -13,8 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import SERIES_KEYS
-from meterflow.functions.times import TIME_DIFF_TYPE, TIME_TYPE, floor_to, hour_start, interval_start, utc_day, whole_seconds
-from meterflow.operators.ordering import DEFAULT_BUCKET_SECONDS, neighbours, time_bucket, with_buckets
+from meterflow.functions.times import (
+    TIME_DIFF_TYPE,
+    TIME_TYPE,
+    floor_to,
+    hour_start,
+    interval_start,
+    timestamp_to_epoch,
+    utc_day,
+    whole_seconds,
+)
+from meterflow.operators.ordering import DEFAULT_BUCKET_SECONDS, neighbours, running_before, time_bucket, with_buckets
 
 IMPORT_SIGNAL = "active energy import"
 EXPORT_SIGNAL = "active energy export"
@@ -178,36 +187,39 @@ def stuck_value_runs(current: DataFrame, min_length: int = 20, bucket_seconds: i
     )
 
 
-def trailing_mean(current: DataFrame, window_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
+def trailing_mean(current: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Mean of usable values over (t - window, t] of each reading's series.
 
-    Rows are bucketed by ``bucket_seconds`` (at least the window); a row in
-    the last ``window_seconds`` of its bucket is also copied into the next
-    bucket, so every window lies inside one bucket and the range frame never
-    needs a whole series in one task.  Only about window/bucket of the rows
-    are copied.
+    Time is cut into slices as long as the window, so a window is the start of
+    its reading's slice up to the reading, plus the end of the slice before.
+    A copy of every reading, moved one window ahead, puts both parts into one
+    slice: the copies still ahead of the reading are that end.  Both parts are
+    running aggregates, so the work per reading doesn't grow with the window,
+    and no task needs more than two slices of a series at once.
     """
-    if bucket_seconds < window_seconds:
-        raise ValueError("the bucket must be at least as wide as the window")
-    base = current.select(*SERIES_KEYS, "t_measurement", "value")
+    width = window_seconds * 10_000_000
     units = (F.col("t_measurement") * F.lit(10_000_000)).cast("bigint")
-    sec = whole_seconds(F.col("t_measurement"))
-    bucket = floor_to(sec, bucket_seconds)
-    # (t - window, t] reaches into the previous bucket only for t < bucket start + window.
-    copies = F.when(
-        F.col("t_measurement") > (bucket + bucket_seconds - window_seconds),
-        F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
-                F.struct((bucket + bucket_seconds).alias("b"), F.lit(False).alias("own"))),
-    ).otherwise(F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own"))))
-    spread = base.select("*", units.alias("_u"), F.explode(copies).alias("_copy"))
-    staged, _, part = with_buckets(spread, SERIES_KEYS, F.col("_copy.b"))
-    frame = Window.partitionBy(*part).orderBy("_u").rangeBetween(-(window_seconds * 10_000_000 - 1), 0)
+    moved = F.explode(F.array(F.lit(False), F.lit(True))).alias("_moved")
+    rows = current.select(*SERIES_KEYS, "t_measurement", "value", moved)
+    rows = rows.withColumn("_u", units + F.when(F.col("_moved"), F.lit(width)).otherwise(F.lit(0)))
+    staged, _, part = with_buckets(rows, SERIES_KEYS, floor_to(F.col("_u"), width))
+    up_to_here = Window.partitionBy(*part).orderBy("_u").rangeBetween(Window.unboundedPreceding, 0)
+    still_ahead = Window.partitionBy(*part).orderBy(F.desc("_u")).rangeBetween(Window.unboundedPreceding, -1)
+    own, before = ~F.col("_moved"), F.col("_moved")
+
+    def both(agg, what: Column) -> Column:
+        return F.coalesce(agg(F.when(own, what)).over(up_to_here), F.lit(0)) + F.coalesce(
+            agg(F.when(before, what)).over(still_ahead), F.lit(0)
+        )
+
     scored = staged.select(
         "*",
-        F.count(F.lit(1)).over(frame).alias("window_readings"),
-        F.avg(known_value()).over(frame).alias("window_mean"),
+        both(F.count, F.lit(1)).alias("window_readings"),
+        both(F.count, known_value()).alias("_known"),
+        both(F.sum, known_value()).alias("_sum"),
     )
-    return scored.where(F.col("_copy.own")).select(*SERIES_KEYS, "t_measurement", "value", "window_readings", "window_mean")
+    mean = F.when(F.col("_known") > 0, F.col("_sum") / F.col("_known"))
+    return scored.where(own).select(*SERIES_KEYS, "t_measurement", "value", "window_readings", mean.alias("window_mean"))
 
 
 def outages(current: DataFrame, settings: DataFrame | None, default_step: int = 10, factor: int = 10,
@@ -227,6 +239,66 @@ def outages(current: DataFrame, settings: DataFrame | None, default_step: int =
     )
 
 
+def concurrent_outages(outages: DataFrame) -> DataFrame:
+    """How many series and meters were silent at once, per stretch of time in which neither number changes.
+
+    Starts and ends of outages are changes of a running count.  A meter is
+    silent while its own count is above zero, so its changes are those where
+    that count leaves or returns to zero.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("outage_start").alias("t"), F.lit(1).alias("change")),
+        F.struct(F.col("outage_end").alias("t"), F.lit(-1).alias("change")),
+    )).alias("_end")
+    by_meter = outages.select("device_id", ends).groupBy("device_id", F.col("_end.t").alias("t")).agg(
+        F.sum("_end.change").alias("series_change")
+    )
+    counted = running_before(by_meter, ["device_id"], ["t"], time_bucket("t"), "series_change", "_after", how="sum", inclusive=True)
+    silent, was_silent = F.col("_after") > 0, F.col("_after") > F.col("series_change")
+    changes = counted.groupBy("t").agg(
+        F.sum("series_change").alias("series_change"),
+        F.sum(silent.cast("bigint") - was_silent.cast("bigint")).alias("meter_change"),
+    ).where("series_change <> 0 OR meter_change <> 0")
+    levels = changes
+    for change, level in (("series_change", "silent_series"), ("meter_change", "silent_meters")):
+        levels = running_before(levels, [], ["t"], time_bucket("t"), change, level, how="sum", inclusive=True)
+    stretches = neighbours(levels, [], ["t"], "t", "silent_series", known_before=False, known_after=False)
+    return stretches.where("silent_series > 0").select(
+        F.col("t").alias("start_time"), F.col("_next_t").alias("end_time"), "silent_series", "silent_meters"
+    )
+
+
+def apparent_power(current: DataFrame) -> DataFrame:
+    """Each phase current with the latest voltage of its meter and phase at or before it, and their product."""
+    signal = F.split("signal_name", " ")
+    phases = [f"{kind} l{n}" for kind in ("current", "voltage") for n in (1, 2, 3)]
+    is_current = signal[0] == "current"
+    rows = current.where(F.col("signal_name").isin(phases) & known()).select(
+        "device_id",
+        signal[1].alias("phase"),
+        "t_measurement",
+        is_current.alias("is_current"),
+        F.when(is_current, F.col("value")).alias("current"),
+        F.when(~is_current, F.col("value")).alias("voltage"),
+    )
+    # At equal times the voltage sorts first, so it is in force for the current.
+    joined = neighbours(rows, ["device_id", "phase"], ["t_measurement", "is_current"], "t_measurement", "voltage",
+                        next_time=False, known_after=False)
+    voltage = F.col("_prev_known")
+    return joined.where("is_current").select(
+        "device_id", "phase", "t_measurement", "current",
+        voltage["v"].alias("voltage"), voltage["t"].alias("voltage_time"), (F.col("current") * voltage["v"]).alias("apparent_power"),
+    )
+
+
+def dated_ahead(lineage: DataFrame, seconds: int = 86400) -> DataFrame:
+    """Readings measured, by their meter's clock, more than ``seconds`` after the bus received them."""
+    ahead = (F.col("t_measurement") - timestamp_to_epoch(F.col("timestamp"))).cast(TIME_DIFF_TYPE)
+    return lineage.select("topic", "partition", "offset", *SERIES_KEYS, "t_measurement", ahead.alias("seconds_ahead")).where(
+        F.col("seconds_ahead") > seconds
+    )
+
+
 def with_step(df: DataFrame, settings: DataFrame | None, default_step: int = 10) -> DataFrame:
     """Attach each series' configured step (``_step``), the default where unconfigured."""
     if settings is None:

@@ -37,9 +37,10 @@ def lineage(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFra
 
     Parsing happens before de-duplication, so the shuffle carries compact
     typed columns instead of payload text, and every job branch that starts
-    from the readings shares that one exchange.
+    from the readings shares that one exchange.  Copies of a record are equal in
+    all columns, and comparing them all needs no sort.
     """
-    return rec.distinct_records(parsed_rows(spark, tables_dir, late)).drop("key")
+    return parsed_rows(spark, tables_dir, late).drop("key").distinct()
 
 
 def keyed_lineage(spark: SparkSession, tables_dir: str, late: bool = False) -> DataFrame:

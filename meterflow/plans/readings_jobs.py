@@ -15,9 +15,12 @@ from meterflow.functions.payload import READING_COLUMNS, parse_payload, reading_
 from meterflow.operators import gaps, quality
 from meterflow.operators import records as rec
 from meterflow.plans import inputs
+from meterflow.operators.current import latest_by_key, unified_readings
 from meterflow.sources import tables
+from meterflow.sources.csv_export import read_csv, write_csv
 from meterflow.sources.sinks import replace_table
 from meterflow.sources.workspace import new_run_dir
+from meterflow.streaming.incremental import upsert_current
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +196,30 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.schema(quarantine.schema).parquet(posixpath.join(root, "quarantine"))
 
 
+def recover_batched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings inside payloads that hold a JSON array, also merged into a current-readings table."""
+    recovered = rec.batched_readings(inputs.records(spark, tables_dir))
+    root = new_run_dir(spark, "recover_batched_readings")
+    table, found = posixpath.join(root, "current"), posixpath.join(root, "recovered")
+    replace_table(recovered, found)
+    recovered = spark.read.schema(recovered.schema).parquet(found)
+    upsert_current(spark, table, inputs.current_stored(spark, tables_dir))
+    upsert_current(spark, table, latest_by_key(recovered, position="position"))
+    return recovered.drop("timestamp")
+
+
+def reload_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings exported as CSV and loaded back with their types."""
+    path = posixpath.join(new_run_dir(spark, "reload_csv_export"), "readings")
+    write_csv(inputs.readings(spark, tables_dir), path)
+    return read_csv(spark, path)
+
+
+def unify_series_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings with series joined whose names differ only in letter case or white space."""
+    return unified_readings(inputs.parsed_rows(spark, tables_dir))
+
+
 def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reading per series and measurement time, the latest delivered record winning."""
     return inputs.current(spark, tables_dir)

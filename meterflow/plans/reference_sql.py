@@ -493,3 +493,43 @@ estimates AS (
   UNION ALL SELECT signal_name, value, 'next', n FROM sides WHERE held)
 SELECT method, signal_name, count(*) AS held_out, count(est) AS filled, avg(abs(est - value)) AS mae
 FROM estimates GROUP BY method, signal_name"""
+
+CONCURRENT_OUTAGES_SQL = f"""WITH outages AS ({OUTAGES_SQL}),
+times AS (SELECT outage_start AS t FROM outages UNION SELECT outage_end FROM outages),
+spans AS (SELECT t, lead(t) OVER (ORDER BY t) AS until FROM times),
+counted AS (
+  SELECT t, until, count(device_id) AS silent_series, count(DISTINCT device_id) AS silent_meters
+  FROM spans LEFT JOIN outages ON outage_start <= t AND outage_end > t WHERE until IS NOT NULL GROUP BY t, until),
+marked AS (
+  SELECT *, coalesce(silent_series <> lag(silent_series) OVER w OR silent_meters <> lag(silent_meters) OVER w, true) AS starts
+  FROM counted WINDOW w AS (ORDER BY t)),
+numbered AS (SELECT *, sum(starts::INT) OVER (ORDER BY t) AS stretch FROM marked)
+SELECT min(t) AS start_time, max(until) AS end_time, any_value(silent_series), any_value(silent_meters)
+FROM numbered WHERE silent_series > 0 GROUP BY stretch"""
+
+APPARENT_POWER_SQL = _CUR + """
+, usable AS (SELECT * FROM current WHERE value IS NOT NULL AND NOT isnan(value)),
+currents AS (SELECT device_id, signal_name[9:] AS phase, t_measurement, value FROM usable
+             WHERE signal_name IN ('current l1', 'current l2', 'current l3')),
+voltages AS (SELECT device_id, signal_name[9:] AS phase, t_measurement, value FROM usable
+             WHERE signal_name IN ('voltage l1', 'voltage l2', 'voltage l3'))
+SELECT c.device_id, c.phase, c.t_measurement, c.value AS current, v.value AS voltage, v.t_measurement AS voltage_time,
+       c.value * v.value AS apparent_power
+FROM currents c ASOF LEFT JOIN voltages v
+  ON c.device_id = v.device_id AND c.phase = v.phase AND c.t_measurement >= v.t_measurement"""
+
+UNIFIED_READINGS_SQL = _with() + """
+, named AS (
+  SELECT *, """ + ", ".join(
+    f"""translate(trim(regexp_replace({c}, '[\\x09-\\x0D\\x20\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' '),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS {n}""" for c, n in (("device_id", "d"), ("signal_name", "s"))) + """
+  FROM lineage WHERE device_id IS NOT NULL AND signal_name IS NOT NULL AND t_measurement IS NOT NULL)
+SELECT t_measurement, t_report, d, s, value, topic, "partition", "offset", d <> device_id OR s <> signal_name AS renamed
+FROM (SELECT *, row_number() OVER (PARTITION BY d, s, t_measurement
+                                   ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, topic DESC) AS rn FROM named)
+WHERE rn = 1"""
+
+FUTURE_DATED_SQL = _with() + """
+SELECT topic, "partition", "offset", device_id, signal_name, t_measurement,
+       (t_measurement - epoch_us("timestamp")::DECIMAL(38,0) / 1000000)::DECIMAL(18,7) AS seconds_ahead
+FROM lineage WHERE t_measurement - epoch_us("timestamp") / 1000000 > 86400"""

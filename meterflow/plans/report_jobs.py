@@ -67,6 +67,21 @@ def outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.outages(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))
 
 
+def concurrent_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many series and meters were silent at the same time, to tell network faults from broken meters."""
+    return reports.concurrent_outages(outage_report(spark, tables_dir))
+
+
+def apparent_power_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each phase current with the voltage then in force on its phase, and the apparent power."""
+    return reports.apparent_power(inputs.current(spark, tables_dir))
+
+
+def future_dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings dated over a day after the bus received them (wrong meter clocks)."""
+    return reports.dated_ahead(inputs.lineage(spark, tables_dir))
+
+
 def cadence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' configured cadence against its observed median spacing, flagging mismatches."""
     return reports.cadence_audit(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))

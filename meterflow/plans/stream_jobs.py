@@ -89,20 +89,6 @@ def stream_hourly_rollup_watermark(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gap-filled readings emitted as gaps close, over two runs of the topic."""
-    from meterflow.streaming.gapfill import OUTPUT_SCHEMA, streaming_gap_fill
-
-    root = new_run_dir(spark, "stream_gap_fill")
-    out, ck = posixpath.join(root, "filled"), posixpath.join(root, "checkpoint")
-    for names in (FIRST, BOTH):
-        query = (
-            streaming_gap_fill(table_files(tables_dir, names).read(spark))
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", ck)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)
+    """Readings and the rows filled in between, settled once a later value or a timeout closes their gap."""
+    t = _two_runs(spark, tables_dir, "stream_gap_fill", ("filled",))
+    return read_output(spark, t, "filled")

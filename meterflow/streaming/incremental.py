@@ -47,6 +47,7 @@ from meterflow.streaming.batches import (
     version_path,
     write_batch,
 )
+from meterflow.streaming.gapfill import read_filled, update_filled
 
 LEDGER_SCHEMA = StructType(
     [f for f in ENVELOPE_SCHEMA.fields if f.name in ("topic", "partition", "offset", "timestamp")]
@@ -81,7 +82,7 @@ FILLED_CHECKED_SCHEMA = StructType(
     list(READING_SCHEMA.fields) + [StructField("all_tests_passed", BooleanType()), StructField("test_output", StringType())]
 )
 
-OUTPUTS = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled")
+OUTPUTS = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled", "filled")
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFra
     unknown = set(tables.outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}")
-    appended = [tables.ledger] + [tables.path(n) for n in ("checked", "alerts", "quarantine") if n in tables.outputs]
+    appended = [tables.ledger] + [tables.path(n) for n in ("checked", "alerts", "quarantine", "filled") if n in tables.outputs]
     refuse_fresh_checkpoint(spark, tables.checkpoint, *appended)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -154,6 +155,8 @@ def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows:
         checked.unpersist()
     if "quarantine" in out:
         write_batch(quarantine_malformed(fresh), tables.path("quarantine"), batch_id)
+    if "filled" in out:
+        update_filled(spark, tables.path("filled"), tables.path("filled_open"), rows, batch_id)
     if "checked_filled" in out:
         _refresh_checked_filled(spark, tables, rules, rows, batch_id)
     if "current" in out or "latest" in out:
@@ -263,6 +266,8 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
         return read_latest_version(spark, tables.path(name), COUNTS_SCHEMA)
     if name == "latest":
         return read_latest_version(spark, tables.path(name), LATEST_SCHEMA)
+    if name == "filled":
+        return read_filled(spark, tables.path("filled"), tables.path("filled_open"))
     if name == "checked_filled":
         return read_partitioned(spark, tables.path(name), FILLED_CHECKED_SCHEMA, "bucket").select(*FILLED_CHECKED_SCHEMA.fieldNames())
     raise ValueError(name)

@@ -4,7 +4,9 @@ A native Structured Streaming aggregation: readings carry their measurement
 instant as event time, a watermark trails the latest measurement by
 ``lateness``, and each (series, hour) window is appended to the output once
 the watermark has passed its end.  Readings measured before the watermark
-are dropped as too late.  Repeated deliveries of one measurement (same
+are dropped as too late.  Readings dated over a day after the bus received
+them take no part, as one wrong clock would close every hour before its time;
+:func:`meterflow.operators.reports.dated_ahead` lists them.  Repeated deliveries of one measurement (same
 series and time) count once: the first to arrive, de-duplicated within the
 watermark, so the de-duplication state stays bounded.
 """
@@ -15,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.payload import SERIES_KEYS, parse_payload, reading_columns
-from meterflow.functions.times import epoch_to_timestamp
+from meterflow.functions.times import epoch_to_timestamp, timestamp_to_epoch
 from meterflow.operators.reports import known, known_value
+from meterflow.streaming.gapfill import MAX_SECONDS_AHEAD
 
 
 def hourly_rollup_stream(envelopes: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """The streaming hourly rollup of an envelope stream (see the module docstring)."""
-    parsed = envelopes.select(*reading_columns(parse_payload(F.col("value"))))
-    readings = parsed.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
+    parsed = envelopes.select("timestamp", *reading_columns(parse_payload(F.col("value"))))
+    plausible = F.col("t_measurement") - timestamp_to_epoch(F.col("timestamp")) <= MAX_SECONDS_AHEAD
+    readings = parsed.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & plausible)
     timed = readings.withColumn("measured_at", epoch_to_timestamp(F.col("t_measurement"))).withWatermark("measured_at", lateness)
     once = timed.dropDuplicatesWithinWatermark([*SERIES_KEYS, "t_measurement"])
     agg = once.groupBy(*SERIES_KEYS, F.window("measured_at", "1 hour").alias("w")).agg(

@@ -51,26 +51,6 @@ def test_watermark_rollup_emits_only_closed_hours(spark):
     assert all(r["readings"] >= 1 and r["null_values"] <= r["readings"] for r in rows)
 
 
-def test_streaming_gap_fill_emits_only_rows_of_the_batch_fill(spark, tmp_path):
-    """Within one in-order drain, every emitted row is a row of the batch fill; unresolved tails wait."""
-    from meterflow.plans import readings_jobs as rj
-    from meterflow.sources.bus import table_files
-    from meterflow.streaming.gapfill import streaming_gap_fill
-
-    d = data_dir("sf0.001")
-    out = str(tmp_path / "filled")
-    query = (
-        streaming_gap_fill(table_files(d, ["envelopes"]).read(spark))
-        .writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    emitted = spark.read.parquet(out).drop("generated")
-    batch = rj.fill_reading_gaps(spark, d).where("t_measurement IS NOT NULL")
-    assert emitted.count() > 0.9 * batch.count()
-    assert emitted.exceptAll(batch).count() == 0
-
-
 def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     """A run that fails after writing a batch's outputs but before committing it is replayed cleanly."""
     from meterflow.sources import tables as tbl
@@ -78,7 +58,7 @@ def test_replayed_stream_batch_changes_nothing(spark, tmp_path):
     from meterflow.streaming.incremental import StreamTables, read_output, run_stream
 
     d = data_dir("odd")
-    outputs = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled")
+    outputs = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled", "filled")
     t = StreamTables(str(tmp_path / "run"), outputs)
     rules = tbl.range_rules(spark, d)
 
