@@ -203,8 +203,8 @@ def recover_batched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, found = posixpath.join(root, "current"), posixpath.join(root, "recovered")
     replace_table(recovered, found)
     recovered = spark.read.schema(recovered.schema).parquet(found)
-    upsert_current(spark, table, inputs.current_stored(spark, tables_dir))
-    upsert_current(spark, table, latest_by_key(recovered, position="position"))
+    upsert_current(spark, table, inputs.current_stored(spark, tables_dir), 0)
+    upsert_current(spark, table, latest_by_key(recovered, position="position"), 1)
     return recovered.drop("timestamp")
 
 

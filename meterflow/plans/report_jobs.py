@@ -102,8 +102,8 @@ def merge_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterflow.streaming.incremental import read_current, upsert_current
 
     table = new_run_dir(spark, "merge_late_readings")
-    upsert_current(spark, table, rec.readings_with_record(tables.envelopes(spark, tables_dir)))
-    upsert_current(spark, table, rec.readings_with_record(tables.late_envelopes(spark, tables_dir)))
+    upsert_current(spark, table, rec.readings_with_record(tables.envelopes(spark, tables_dir)), 0)
+    upsert_current(spark, table, rec.readings_with_record(tables.late_envelopes(spark, tables_dir)), 1)
     return read_current(spark, table)
 
 

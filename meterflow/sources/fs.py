@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; empty when none does."""
+    fs, p = _fs_and_path(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]

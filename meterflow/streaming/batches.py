@@ -11,6 +11,7 @@ Parquet min/max statistics skip all older files.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,23 +106,42 @@ def read_latest_version(spark: SparkSession, table: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(version_path(table, vs[-1]))
 
 
-def read_partitioned(spark: SparkSession, table: str, schema: StructType, partition_col: str) -> DataFrame:
-    """A table partitioned by ``partition_col``; empty (with that column) before its first write."""
-    if not fs.exists(spark, table):
+def read_partitioned(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_col: str,
+    before: int | None = None,
+    only: Collection[int] | None = None,
+) -> DataFrame:
+    """The newest version of every partition of a table; empty if it has none.
+
+    ``before`` leaves out that version and later ones, and ``only`` names the
+    partitions to open.
+    """
+    newest: dict[str, tuple[int, str]] = {}
+    for path in fs.matching(spark, posixpath.join(table, f"{partition_col}=*", "version=*")):
+        folder, version = path.rsplit("/version=", 1)
+        wanted = only is None or int(folder.rsplit("=", 1)[1]) in only
+        if wanted and (before is None or int(version) < before):
+            newest[folder] = max(newest.get(folder, (-1, "")), (int(version), path))
+    if not newest:
         return spark.createDataFrame([], schema).withColumn(partition_col, F.lit(None).cast("bigint"))
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).option("basePath", table).parquet(*[path for _, path in newest.values()]).drop("version")
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
+def replace_partitions(rows: DataFrame, table: str, partition_col: str, version: int) -> None:
     """Replace exactly the partitions of ``table`` that ``rows`` hold; leave all others untouched.
 
-    ``rows`` usually derive from the partitions they replace, so once the
-    table exists they are first checkpointed to the shared folder: the write
-    then reads the checkpoint, not the files it overwrites.
+    A partition's new content gets a folder of its own beside the older
+    versions and is there for readers once that folder is in place, so a stop
+    at any moment leaves every partition complete.  Writing a version again
+    replaces it.
     """
-    from meterflow.sources.workspace import shared_dir
-
-    if fs.exists(spark, table):
-        shared_dir(spark)
-        rows = rows.checkpoint()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
+    (
+        rows.withColumn("version", F.lit(version))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col, "version")
+        .parquet(table)
+    )

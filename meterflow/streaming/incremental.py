@@ -8,14 +8,14 @@ All of them share one runner.  For each micro-batch it
 2. parses the new records and writes them to the ledger's batch folder;
 3. updates the outputs the caller asked for: appended tables (parsed,
    checked, alerts, quarantine) get a batch folder each, upserted tables
-   replace only the partitions the batch touches: current readings by UTC
-   day of measurement, the checked gap-filled table by a hash bucket of the
-   series (recomputed for the touched series only); the small hourly-count
-   and latest-value tables get a new version built from the previous one.
+   replace only the partitions the batch touches: current readings and
+   hourly counts by UTC day of measurement, the checked gap-filled table by a
+   hash bucket of the series (recomputed for the touched series only); the
+   latest-value table, a row a series, gets a new version built from the
+   previous one.
 
 Offsets are checkpointed by Spark; batch folders and versions are keyed by
-batch id and written with overwrite, and partition replacements are
-recomputed from data a replay sees again (a max-merge, or the ledger), so a
+batch id, built from older ones only and written with overwrite, so a
 replayed batch leaves the same tables as a clean run.
 """
 
@@ -34,7 +34,6 @@ from meterflow.functions.times import hour_start
 from meterflow.operators import current as cur
 from meterflow.operators import gaps, quality, reports
 from meterflow.operators.records import distinct_records, quarantine_malformed, readings_with_record
-from meterflow.sources import fs
 from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
     read_batches,
@@ -160,7 +159,7 @@ def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows:
     if "checked_filled" in out:
         _refresh_checked_filled(spark, tables, rules, rows, batch_id)
     if "current" in out or "latest" in out:
-        _upsert_current(spark, tables.path("current"), rows, batch_id)
+        upsert_current(spark, tables.path("current"), rows, batch_id)
         if "latest" in out:
             _refresh_latest(spark, tables.path("latest"), tables.path("current"), rows, batch_id)
 
@@ -169,51 +168,61 @@ def _day_number(t):
     return F.floor(t / F.lit(86400)).cast("bigint")
 
 
-def _upsert_current(spark, table: str, rows: DataFrame, batch_id: int) -> None:
-    upsert_current(spark, table, rows)
-
-
-def upsert_current(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def upsert_current(spark: SparkSession, table: str, rows: DataFrame, version: int) -> None:
     """Upsert readings (with their record's id and broker time) into a current-readings table.
 
-    Only the UTC-day partitions the rows touch are rewritten.  The winner of
-    a key depends only on the candidate records, so repeating an upsert
-    changes nothing.
+    Only the UTC-day partitions the rows touch are read and written.  Versions
+    count the upserts of a table; repeating one gives the same table.
     """
     updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement")))
-    if not fs.exists(spark, table):
-        replace_partitions(spark, updates.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day")
-        return
-    # One value per UTC day the batch covers: a handful, independent of the data volume.
-    days = [r["day"] for r in updates.select("day").distinct().collect()]
-    if not days:
-        return
-    existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day").where(F.col("day").isin(days))
+    existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day", before=version, only=_days(updates))
     merged = cur.merge_current(existing, updates).withColumn("day", _day_number(F.col("t_measurement")))
-    replace_partitions(spark, merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day")
+    replace_partitions(merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day", version)
+
+
+def _days(updates: DataFrame) -> set[int]:
+    """UTC days that a batch touches: a handful, independent of the data volume."""
+    return {r["day"] for r in updates.select("day").distinct().collect()}
 
 
 def _upsert_counts(spark, table: str, checked: DataFrame, batch_id: int) -> None:
-    keyed = checked.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
-    added = keyed.groupBy(*SERIES_KEYS, hour_start(F.col("t_measurement")).alias("hour_start")).agg(
+    """Add a batch's readings to the counts of the days it touches."""
+    added = cur.keyed(checked).groupBy(*SERIES_KEYS, hour_start(F.col("t_measurement")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(~F.col("all_tests_passed"), F.lit(1))).alias("failed")
     )
-    previous = read_version_at_most(spark, table, batch_id, COUNTS_SCHEMA)
-    both = previous.unionByName(added)
-    merged = both.groupBy(*SERIES_KEYS, "hour_start").agg(
-        F.sum("readings").cast("bigint").alias("readings"), F.sum("failed").cast("bigint").alias("failed")
+    day = F.floor(F.unix_timestamp("hour_start") / F.lit(86400)).cast("bigint")
+    added = added.withColumn("day", day)
+    existing = read_partitioned(spark, table, COUNTS_SCHEMA, "day", before=batch_id, only=_days(added))
+    merged = existing.unionByName(added).groupBy(*SERIES_KEYS, "hour_start", "day").agg(
+        F.sum("readings").alias("readings"), F.sum("failed").alias("failed")
     )
-    merged.write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+    replace_partitions(merged, table, "day", batch_id)
 
 
 def _refresh_latest(spark, table: str, current_table: str, rows: DataFrame, batch_id: int) -> None:
-    """Recompute the latest value only for series the batch touched; keep the others."""
-    touched = rows.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & F.col("t_measurement").isNotNull())
-    touched = touched.select(*SERIES_KEYS).distinct()
-    current = read_partitioned(spark, current_table, CURRENT_SCHEMA, "day").drop("day")
-    fresh = reports.latest_per_series(current.join(touched, on=SERIES_KEYS, how="left_semi"))
-    kept = read_version_at_most(spark, table, batch_id, LATEST_SCHEMA).join(touched, on=SERIES_KEYS, how="left_anti")
-    kept.unionByName(fresh.select(*LATEST_SCHEMA.fieldNames())).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+    """Carry each series' latest measurement and value on over a batch.
+
+    Readings newer than all before extend the previous latest row, and those
+    older than its value can't change it.  Only for series with readings in
+    between, such as a correction of the latest value, is history read again.
+    """
+    previous = read_version_at_most(spark, table, batch_id, LATEST_SCHEMA)
+    placed = cur.current_readings(rows).join(previous.drop("last_value"), SERIES_KEYS, "left")
+    time = F.col("t_measurement")
+    between = (time <= F.col("last_seen")) & (time >= F.coalesce("last_value_time", time))
+    corrected = placed.where(between).select(*SERIES_KEYS).distinct()
+    newer = placed.where(F.col("last_seen").isNull() | (time > F.col("last_seen"))).drop("last_seen", "last_value_time")
+    value = F.max(F.when(F.col("last_value_time").isNotNull(), F.struct("last_value_time", "last_value"))).alias("latest")
+    carried = (
+        previous.unionByName(reports.latest_per_series(newer))
+        .groupBy(*SERIES_KEYS)
+        .agg(F.max("last_seen").alias("last_seen"), value)
+        .select(*SERIES_KEYS, "last_seen", "latest.last_value_time", "latest.last_value")
+    )
+    if not corrected.isEmpty():
+        history = read_partitioned(spark, current_table, CURRENT_SCHEMA, "day").join(corrected, SERIES_KEYS, "left_semi")
+        carried = carried.join(corrected, SERIES_KEYS, "left_anti").unionByName(reports.latest_per_series(history))
+    carried.write.mode("overwrite").parquet(version_path(table, batch_id + 1))
 
 
 def _series_match(left: DataFrame, right: DataFrame):
@@ -236,15 +245,15 @@ def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows:
     table = tables.path("checked_filled")
     touched = rows.select(*SERIES_KEYS).distinct().withColumn("bucket", _series_bucket())
     # At most SERIES_BUCKETS values.
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    buckets = {r["bucket"] for r in touched.select("bucket").distinct().collect()}
     if not buckets:
         return
     ledger = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") <= batch_id)
     affected = ledger.join(touched, on=_series_match(ledger, touched), how="left_semi").select(*READING_SCHEMA.fieldNames())
     recomputed = quality.validate(gaps.fill_gaps(affected), rules).select(*FILLED_CHECKED_SCHEMA.fieldNames())
-    previous = read_partitioned(spark, table, FILLED_CHECKED_SCHEMA, "bucket").where(F.col("bucket").isin(buckets))
+    previous = read_partitioned(spark, table, FILLED_CHECKED_SCHEMA, "bucket", before=batch_id, only=buckets)
     kept = previous.join(touched, on=_series_match(previous, touched), how="left_anti").select(*FILLED_CHECKED_SCHEMA.fieldNames())
-    replace_partitions(spark, kept.unionByName(recomputed).withColumn("bucket", _series_bucket()), table, "bucket")
+    replace_partitions(kept.unionByName(recomputed).withColumn("bucket", _series_bucket()), table, "bucket", batch_id)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -263,7 +272,7 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
     if name == "current":
         return cur.public_view(read_partitioned(spark, tables.path(name), CURRENT_SCHEMA, "day"))
     if name == "hourly_counts":
-        return read_latest_version(spark, tables.path(name), COUNTS_SCHEMA)
+        return read_partitioned(spark, tables.path(name), COUNTS_SCHEMA, "day").select(*COUNTS_SCHEMA.fieldNames())
     if name == "latest":
         return read_latest_version(spark, tables.path(name), LATEST_SCHEMA)
     if name == "filled":
