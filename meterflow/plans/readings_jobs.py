@@ -18,8 +18,8 @@ from meterflow.plans import inputs
 from meterflow.operators.current import latest_by_key, unified_readings
 from meterflow.sources import tables
 from meterflow.sources.csv_export import read_csv, write_csv
-from meterflow.sources.sinks import replace_table
-from meterflow.sources.workspace import new_run_dir
+from meterflow.sources.sinks import read_replaced, replace_table
+from meterflow.sources.workspace import new_run_dir, shared_dir
 from meterflow.streaming.incremental import upsert_current
 
 
@@ -34,9 +34,9 @@ def checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replaced(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    path = posixpath.join(new_run_dir(spark, job), table)
+    path = posixpath.join(shared_dir(spark), job, table)
     replace_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return read_replaced(spark, path, df.schema)
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
         replace_table(staged.where(~F.col("_bad")).select(*reading_columns(F.col("_r"))), posixpath.join(root, "readings"))
     finally:
         staged.unpersist()
-    return spark.read.schema(quarantine.schema).parquet(posixpath.join(root, "quarantine"))
+    return read_replaced(spark, posixpath.join(root, "quarantine"), quarantine.schema)
 
 
 def recover_batched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def recover_batched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "recover_batched_readings")
     table, found = posixpath.join(root, "current"), posixpath.join(root, "recovered")
     replace_table(recovered, found)
-    recovered = spark.read.schema(recovered.schema).parquet(found)
+    recovered = read_replaced(spark, found, recovered.schema)
     upsert_current(spark, table, inputs.current_stored(spark, tables_dir), 0)
     upsert_current(spark, table, latest_by_key(recovered, position="position"), 1)
     return recovered.drop("timestamp")

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterflow.operators.records import RECORD_ID
 from meterflow.sources import fs
@@ -44,11 +45,45 @@ def refuse_fresh_checkpoint(spark: SparkSession, checkpoint: str, *tables: str)
                 raise RuntimeError(f"checkpoint {checkpoint} has no progress but {table} already holds batches; refusing to start")
 
 
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in fs.child_names(spark, table) if n.startswith("batch_id="))
+
+
+def _compacted_through(spark: SparkSession, table: str) -> int:
+    """The last batch that a complete compaction of the table covers; -1 without one."""
+    done = fs.matching(spark, posixpath.join(table, "compacted", "through=*", "_SUCCESS"))
+    return max((int(posixpath.dirname(p).rsplit("=", 1)[1]) for p in done), default=-1)
+
+
+def _compacted_path(table: str, through: int) -> str:
+    return posixpath.join(table, "compacted", f"through={through}")
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All batch folders of a table, with their ``batch_id``; empty when none exist yet."""
-    if not has_batches(spark, table):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    return spark.read.schema(schema).option("basePath", table).parquet(posixpath.join(table, "batch_id=*"))
+    """All batches of a table, with their ``batch_id``; empty when none exist yet.
+
+    Batches that were compacted are read from their few large files.
+    """
+    through = _compacted_through(spark, table)
+    with_id = StructType([*schema.fields, StructField("batch_id", LongType())])
+    folders = [batch_path(table, b) for b in _batch_ids(spark, table) if b > through]
+    parts = [spark.read.schema(with_id).option("basePath", table).parquet(*folders)] if folders else []
+    if through >= 0:
+        parts.append(spark.read.schema(with_id).parquet(_compacted_path(table, through)))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], with_id)
+
+
+def compact_batches(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Rewrite a table's many small batch files as few large ones.
+
+    The newest batch stays as it is, since Spark may still replay it.  Readers
+    change over once the new files are complete; until then, and if the
+    compaction stops half-way, they read the old ones, which are left in place.
+    """
+    through = max(_batch_ids(spark, table)[:-1], default=-1)
+    if through > _compacted_through(spark, table):
+        rows = read_batches(spark, table, schema).where(F.col("batch_id") <= through)
+        rows.hint("rebalance").write.mode("overwrite").parquet(_compacted_path(table, through))
 
 
 def unseen_records(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:

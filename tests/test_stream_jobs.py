@@ -15,6 +15,7 @@ PAIRS = [
     (ij.parse_archive_readings, sql.READINGS_SQL),
     (ij.checked_readings_from_topic, sql.VALIDATED_FILLED_READINGS_SQL),
     (ij.refill_after_late_readings, sql.VALIDATED_FILLED_BOTH_DRAINS_SQL),
+    (ij.recover_failed_chain_run, sql.VALIDATED_FILLED_BOTH_DRAINS_SQL),
     (sj.stream_parse_readings, sql.STREAM_PARSED_SQL),
     (sj.stream_checked_readings, sql.STREAM_CHECKED_SQL),
     (sj.stream_failed_reading_alerts, sql.STREAM_ALERTS_SQL),
