@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import word_hashes, words_of
+from meterflow.llm.common import stored, word_hashes, words_of
 
 # Neither can be a word, since words hold no white space.
 END, START = word_hashes([b"\n", b" "])
@@ -66,22 +66,28 @@ def _count_grams(parts: int):
         for order, grams, at in ((1, block.words, block.word_at), (2, block.pairs, block.pair_at)):
             counts = np.bincount(at[trains], minlength=len(grams)).astype(np.uint32)
             cuts = [0, *np.searchsorted(grams, bounds), len(grams)]
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            # Parts without a gram of the block get no row, so rows never outnumber grams.
+            for part in np.flatnonzero(np.diff(cuts)):
+                a, b = cuts[part], cuts[part + 1]
                 steps = np.diff(grams[a:b], prepend=np.uint64(0))
-                rows.append((order, part, key[0], _packed(steps), _packed(counts[a:b]), int(trains.sum())))
-        return pd.DataFrame(rows, columns=["order", "part", "block", "grams", "counts", "tokens"])
+                rows.append((order, part, key[0], _packed(steps), _packed(counts[a:b])))
+        return pd.DataFrame(rows, columns=["order", "part", "block", "grams", "counts"])
 
     return count
 
 
 def _add_up(batch: pd.DataFrame) -> pd.DataFrame:
-    """Totals over all blocks for one part of the hash range, returned to each block in its own order."""
+    """Totals over all blocks for one part of the hash range, returned to each block in its own order.
+
+    The first row also says how many grams of the part occur in training, and how often in all.
+    """
     grams = [np.cumsum(_unpacked(g, "u8"), dtype=np.uint64) for g in batch["grams"]]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(at, weights=np.concatenate([_unpacked(c, "u4") for c in batch["counts"]]))
     replies = np.split(totals[at].astype(np.uint64), np.cumsum([len(g) for g in grams])[:-1])
+    first = np.arange(len(batch)) == 0
     return batch[["order", "part", "block"]].assign(
-        totals=[_packed(r) for r in replies], known=int((totals > 0).sum()), tokens=int(batch["tokens"].sum())
+        totals=[_packed(r) for r in replies], known=first * int((totals > 0).sum()), tokens=first * int(totals.sum())
     )
 
 
@@ -114,7 +120,7 @@ class Automaton:
         return total
 
 
-def _score_block(pull: float):
+def _score_block(pull: float, tokens: int, known: int):
     """Function from a block's texts and its totals to their scores."""
 
     def score(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
@@ -123,7 +129,6 @@ def _score_block(pull: float):
         words, pairs = replies[replies["order"] == 1], replies[replies["order"] == 2]
         word_totals = np.concatenate([_unpacked(t, "u8") for t in words["totals"]])
         pair_totals = np.concatenate([_unpacked(t, "u8") for t in pairs["totals"]])
-        tokens, known = int(words["tokens"].iloc[0]), int(words["known"].sum())
         automaton = Automaton(block, word_totals, pair_totals, tokens, known, pull)
         starts = np.concatenate([[0], np.cumsum(block.lengths)[:-1]])
         root = np.array(automaton.root)[block.word_at]
@@ -160,12 +165,14 @@ def score_texts(docs: DataFrame, trains: Column, pull: float = 400.0, block_char
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
     )
     grams = blocked.groupBy("block").applyInPandas(
-        _count_grams(parts), "order int, part int, block long, grams binary, counts binary, tokens long"
+        _count_grams(parts), "order int, part int, block long, grams binary, counts binary"
     )
     totals = grams.groupBy("order", "part").applyInPandas(
         _add_up, "order int, part int, block long, totals binary, known long, tokens long"
     )
-    return blocked.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
-        _score_block(pull),
+    totals = stored(totals, "gram-totals")
+    tokens, known = totals.where(F.col("order") == 1).agg(F.sum("tokens"), F.sum("known")).first()
+    return blocked.groupBy("block").cogroup(totals.drop("tokens", "known").groupBy("block")).applyInPandas(
+        _score_block(pull, tokens or 0, known or 0),
         "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
