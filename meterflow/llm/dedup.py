@@ -26,8 +26,8 @@ from meterflow.llm.common import stored, window_hashes, word_hashes, words_of
 
 HASHES, TREES, DEPTH = 64, 16, 8
 NEIGHBOURS = 3
-# A signature misses a similarity of 0.8 by more than 0.2 once in tens of thousands of times.
-MARGIN = 0.2
+# A signature misses a similarity of 0.8 by more than 0.3 about twice in a hundred million times.
+MARGIN = 0.3
 CLUSTER_MARGIN = 0.1
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
