@@ -11,6 +11,11 @@ to the original.  So candidates first form clusters, and every member is
 compared with the one whose signature agrees best with the whole cluster; after
 that, only pairs that could still join two groups are compared.  Every link is
 confirmed on the full shingle sets.
+
+Where more texts share a signature value than a tree has neighbours, as form
+letters do, a text's only link may be to one that isn't near it in any tree.
+There every text outside the largest group is compared with all that share the
+value.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ NEIGHBOURS = 3
 # A signature misses a similarity of 0.8 by more than 0.3 about twice in a hundred million times.
 MARGIN = 0.3
 CLUSTER_MARGIN = 0.1
+# Sets with a similarity of 0.8 differ in all of 12 values about four times in a billion.
+SURE = 12
+# Shingles that one task compares at a time, of each of two parts of a crowd.
+PART_SHINGLES = 1_000_000
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -167,6 +176,75 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _crowds(reps: DataFrame) -> DataFrame:
+    """Values (place, value) that more documents share than a tree has neighbours, for each document with many of them.
+
+    A document with at least ``SURE`` values of its own or of few others meets
+    all that it is linked to as neighbours, so it is left out.
+    """
+    firsts = F.array(*[F.col("signature")[at] for at in range(0, HASHES, HASHES // TREES)])
+    values = reps.select("doc_id", "n_shingles", F.posexplode(firsts).alias("place", "value"))
+    shared = values.groupBy("place", "value").count().where(F.col("count") > NEIGHBOURS + 1).drop("count")
+    return (
+        values.join(shared, ["place", "value"])
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_list(F.struct("place", "value")).alias("values"))
+        .where(F.size("values") > TREES - SURE)
+        .select("doc_id", "n_shingles", F.inline(F.filter("values", lambda v: v["place"] < SURE)))
+    )
+
+
+def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of groups that similar sets join; as many as it takes to join all that can be."""
+    names, group = np.unique(groups, return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    ends = np.cumsum(np.bincount(codes))
+    starts, at = ends - np.bincount(codes), np.cumsum(sizes) - sizes
+    # Of two groups one isn't the largest, so the members of that one need no search of their own.
+    largest, links, first = np.bincount(group).argmax(), [], group.copy()
+    for i in np.flatnonzero(group != largest):
+        if group[i] == largest:
+            continue
+        own = codes[at[i] : at[i] + sizes[i]]
+        common = np.bincount(np.concatenate([holders[starts[c] : ends[c]] for c in own]), minlength=len(sets))
+        similar = 100 * common >= percent * (sizes + sizes[i] - common)
+        for j in np.flatnonzero(similar & (group != group[i])):
+            if group[j] != group[i]:
+                links.append((int(names[first[i]]), int(names[first[j]])))
+                low, high = (group[i], group[j]) if group[j] != largest else (group[j], group[i])
+                group[group == high] = low
+    return links
+
+
+def _crowd_links(crowds: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups, from comparing all documents of a crowd; large crowds in pairs of parts."""
+    rows = crowds.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", "place", "value", F.coalesce("component", "doc_id").alias("group")
+    )
+    open_crowds = (
+        rows.groupBy("place", "value")
+        .agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low < high")
+        .select("place", "value", "parts")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: (o != part) | (F.col("parts") == 1))
+    dealt = rows.join(open_crowds, ["place", "value"]).select("*", part.alias("part"), F.explode(others).alias("other"))
+
+    def compare(crowd: pd.DataFrame) -> pd.DataFrame:
+        links = joining_links(crowd["group"].to_numpy(), list(crowd["shingles"]), percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (
+        dealt.select("doc_id", "group", "place", "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .join(sets, "doc_id")
+        .groupBy("place", "value", "low", "high")
+        .applyInPandas(compare, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_region: int = 20_000) -> DataFrame:
     """Groups of documents that are linked by similar shingle sets.
 
@@ -184,7 +262,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_reg
         .agg(F.min("doc_id").alias("rep"))
     )
     reps = stored(
-        classes.join(sketches, ["set_sum", "set_mix", "n_shingles"]).where("rep = doc_id").select("doc_id", "signature").dropDuplicates(["doc_id"]),
+        classes.join(sketches, ["set_sum", "set_mix", "n_shingles"]).where("rep = doc_id").select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]),
         "sketches",
     )
     a, b = (reps.select(F.col("doc_id").alias(n), F.col("signature").alias(f"signature_{n}")) for n in "ab")
@@ -194,7 +272,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_reg
         .where(F.col("likeness") >= percent / 100 - MARGIN),
         "candidates",
     )
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    crowds = stored(_crowds(reps), "crowds")
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("doc_id")).distinct()
     sets = stored(_shingle_table(docs.join(involved, "doc_id", "left_semi"), words), "shingles")
 
     clusters = components(candidates.where(F.col("likeness") >= percent / 100 - CLUSTER_MARGIN))
@@ -206,8 +285,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_reg
         .select("a", "b")
     )
     linked = components(to_hubs.union(_confirmed(open_pairs, sets, percent)))
-    groups = classes.join(linked, F.col("rep") == F.col("node"), "left").select(
-        "set_sum", "set_mix", "n_shingles", F.coalesce("component", "rep").alias("group")
+    joined = components(_crowd_links(crowds, linked, sets, percent)).toDF("part", "whole")
+    groups = (
+        classes.join(linked, F.col("rep") == F.col("node"), "left")
+        .withColumn("part", F.coalesce("component", "rep"))
+        .join(joined, "part", "left")
+        .select("set_sum", "set_mix", "n_shingles", F.coalesce("whole", "part").alias("group"))
     )
     component = F.coalesce("group", "doc_id")
     return sketches.join(groups, ["set_sum", "set_mix", "n_shingles"], "left").select(

@@ -106,6 +106,30 @@ def test_bins_respect_every_limit():
     assert len(set(zip(sequence, position))) == 500
 
 
+def brute_force_groups(texts):
+    sets = [dedup.shingle_set(t, 5) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if common and 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def form_letters(count, values=4):
+    rng = np.random.default_rng(5)
+    words = prose(100, rng).split()
+    texts = []
+    for _ in range(count):
+        letter = list(words)
+        for slot in range(8):
+            letter[6 + 12 * slot] = f"slot{slot}value{rng.integers(values)}"
+        texts.append(" ".join(letter))
+    return texts
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts, rng = [None, "", "x"], np.random.default_rng(1)
     for _ in range(12):
@@ -115,18 +139,19 @@ def test_near_duplicates_equal_brute_force(spark):
             for at in rng.integers(0, 120, edits):
                 variant[at] = "edited"
             texts.append(" ".join(variant))
-    sets = [dedup.shingle_set(t, 5) for t in texts]
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            common = len(np.intersect1d(sets[i], sets[j]))
-            if common and 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common):
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    group = brute_force_groups(texts)
     found = {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(documents(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == group
 
 
+@pytest.mark.parametrize("part_shingles", [dedup.PART_SHINGLES, 20_000])
+def test_form_letters_equal_brute_force(spark, monkeypatch, part_shingles):
+    monkeypatch.setattr(dedup, "PART_SHINGLES", part_shingles)
+    texts = form_letters(700)
+    found = {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)
+
+
 def test_crowded_regions_are_split(spark):
     base = prose(200).split()
     texts = [" ".join(base[:199] + [f"end{i}"]) for i in range(60)]
