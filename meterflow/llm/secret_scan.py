@@ -3,19 +3,21 @@
 A text is scanned, then every encoded passage in it (percent escapes, \\u and
 \\x escapes, base64, and gzip or zlib data inside base64) is replaced by what
 it decodes to, and the result is scanned again, until nothing is left to
-decode or a layer comes back.  Each layer keeps a map to the original text, so
-a secret found at any depth is reported where it lies in the source.
+decode or a layer comes back.  Passages that decode to something else than clean
+text stay in place, and what they decode to is scanned on its own.  Each layer
+keeps a map to the original text, so a secret found at any depth is reported
+where it lies in the source.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -62,31 +64,35 @@ def _by_start(span: Span) -> tuple[int, int, int]:
     return span[0], _ORDER[span[2]], span[1]
 
 
-def _inflated(data: bytes, most: int) -> bytes | None:
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2], "big") % 31):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, most)
-    except zlib.error:
-        return None
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0
+
+
+def _inflated(data: bytes, most: int) -> Iterator[bytes]:
+    """The first ``most`` bytes that compressed data unfolds to."""
+    if _is_compressed(data):
+        try:
+            yield zlib.decompressobj(wbits=47).decompress(data, most)
+        except zlib.error:
+            return
 
 
-def _decoded(match: re.Match, most: int) -> str | None:
-    """What an encoded passage says, or None if it isn't encoded text."""
-    coded = match.group()
-    if match.lastgroup == "percent":
-        return bytes.fromhex(coded.replace("%", "")).decode("utf-8", "replace")
-    if match.lastgroup == "escape":
-        units = re.sub(r"\\x(..)", r"\\u00\1", coded).split("\\u")[1:]
-        return b"".join(bytes.fromhex(u) for u in units).decode("utf-16-be", "replace")
-    body = coded.rstrip("=").encode().translate(_URL_BASE64)
+def _from_base64(body: bytes) -> bytes:
+    """The bytes of a base64 passage; a last character that stands for less than a byte is left out."""
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + b"=" * (-len(body) % 4))
+
+
+def _clean_text(body: bytes, most: int) -> str | None:
+    """What a base64 passage says if all of it is text, else None."""
     if len(body) % 4 == 1:
         return None
-    try:
-        data = base64.b64decode(body + b"=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    data = _inflated(data, most) or data
+    data = _from_base64(body)
+    if _is_compressed(data):
+        pieces = list(islice(_inflated(data, most), 2))
+        if len(pieces) > 1:
+            return None
+        data = pieces[0] if pieces else data
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
@@ -94,51 +100,85 @@ def _decoded(match: re.Match, most: int) -> str | None:
     return text if text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
-def _holds_code(text: str, most: int) -> bool:
-    """Whether any passage decodes; passages never span white space, so only long or marked tokens are tried."""
-    marked = "%" in text or "\\" in text
-    tokens = (t for t in text.split() if len(t) >= 16 or marked and ("%" in t or "\\" in t))
-    return any(_decoded(m, most) is not None for t in tokens for m in _CODED.finditer(t))
+def _other_contents(body: bytes, most: int) -> Iterator[str]:
+    """What a base64 run that isn't clean text holds, whatever characters that has."""
+    data = _from_base64(body)
+    yield data.decode("utf-8", "replace")
+    for piece in _inflated(data, most):
+        yield piece.decode("utf-8", "replace")
+
+
+def _body(coded: str) -> bytes:
+    return "".join(coded.split()).rstrip("=").encode().translate(_URL_BASE64)
+
+
+def _passages(text: str, most: int) -> Iterator[tuple[int, int, str, bool]]:
+    """Encoded passages: start, end, what they decode to, and whether that can take their place."""
+    if "%" not in text and "\\" not in text and all(len(token) < 16 for token in text.split()):
+        return
+    for match in _CODED.finditer(text):
+        (start, end), coded = match.span(), match.group()
+        if match.lastgroup == "percent":
+            yield start, end, bytes.fromhex(coded.replace("%", "")).decode("utf-8", "replace"), True
+            continue
+        if match.lastgroup == "escape":
+            units = re.sub(r"\\x(..)", r"\\u00\1", coded).split("\\u")[1:]
+            yield start, end, b"".join(bytes.fromhex(u) for u in units).decode("utf-16-be", "replace"), True
+            continue
+        clean = _clean_text(_body(coded), most)
+        if clean is not None:
+            yield start, end, clean, True
+            continue
+        for content in _other_contents(_body(coded), most):
+            yield start, end, content, False
 
 
 class _Layer:
-    """A decoded text and, for each piece of it, the span of the layer above that it came from."""
-
-    def __init__(self, above: str, most: int):
-        parts, at, length = [], 0, 0
-        self.starts, self.sources = [], []
-
-        def add(part: str, start: int, end: int, verbatim: bool) -> None:
-            nonlocal length
-            if part:
-                parts.append(part)
-                self.starts.append(length)
-                self.sources.append((start, end, verbatim))
-                length += len(part)
-
-        for match in _CODED.finditer(above):
-            text = _decoded(match, most)
-            if text is None:
-                continue
-            start, end = match.span()
-            add(above[at:start], at, start, True)
-            if match.lastgroup == "percent" and 3 * len(text) == end - start:
-                for i, char in enumerate(text):
-                    add(char, start + 3 * i, start + 3 * i + 3, False)
-            else:
-                add(text, start, end, False)
-            at = end
-        add(above[at:], at, len(above), True)
-        self.text = "".join(parts)
+    """A text and, for each piece of it, the span of the layer above that it came from."""
+
+    def __init__(self, text: str, above: _Layer | None = None, starts: Sequence[int] = (), sources: Sequence[tuple] = ()):
+        self.text, self.above, self.starts, self.sources = text, above, starts, sources
 
     def source(self, start: int, end: int) -> tuple[int, int]:
-        """Span in the layer above that holds [start, end) of this text."""
-        i, j = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
-        first, last = self.sources[i], self.sources[j]
-        return (
-            first[0] + (start - self.starts[i] if first[2] else 0),
-            last[0] + end - self.starts[j] if last[2] else last[1],
-        )
+        """Span in the original text that holds [start, end) of this one."""
+        layer = self
+        while layer.above is not None:
+            i, j = bisect_right(layer.starts, start) - 1, bisect_right(layer.starts, end - 1) - 1
+            first, last = layer.sources[i], layer.sources[j]
+            start, end = (
+                first[0] + (start - layer.starts[i] if first[2] else 0),
+                last[0] + end - layer.starts[j] if last[2] else last[1],
+            )
+            layer = layer.above
+        return start, end
+
+
+def _layers_below(above: _Layer, most: int) -> Iterator[_Layer]:
+    """Contents that are scanned on their own, then the text with all clean passages decoded."""
+    parts, at, length, starts, sources = [], 0, 0, [], []
+
+    def add(part: str, start: int, end: int, verbatim: bool) -> None:
+        nonlocal length
+        if part:
+            parts.append(part)
+            starts.append(length)
+            sources.append((start, end, verbatim))
+            length += len(part)
+
+    for start, end, text, clean in _passages(above.text, most):
+        if not clean:
+            yield _Layer(text, above, [0], [(start, end, False)])
+            continue
+        add(above.text[at:start], at, start, True)
+        if above.text[start] == "%" and 3 * len(text) == end - start:
+            for i, char in enumerate(text):
+                add(char, start + 3 * i, start + 3 * i + 3, False)
+        else:
+            add(text, start, end, False)
+        at = end
+    if at:
+        add(above.text[at:], at, len(above.text), True)
+        yield _Layer("".join(parts), above, starts, sources)
 
 
 def find_secrets(text: str | None, most: int = 1 << 24) -> tuple[list[Span], list[Span]]:
@@ -148,22 +188,19 @@ def find_secrets(text: str | None, most: int = 1 << 24) -> tuple[list[Span], lis
     few crafted bytes can't exhaust a task; the part within it is scanned.
     """
     text = text or ""
-    base = scan_layer(text)
-    spans, layers, seen = set(base), [], set()
-    current = text
-    while _holds_code(current, most):
-        layer = _Layer(current, most)
-        digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
-        if digest in seen:
-            break
-        seen.add(digest)
-        layers.append(layer)
-        for start, end, kind in scan_layer(layer.text):
-            for above in reversed(layers):
-                start, end = above.source(start, end)
-            spans.add((start, end, kind))
-        current = layer.text
-    return base, sorted(spans, key=_by_start)
+    spans, seen, waiting = set(), set(), [iter([_Layer(text)])]
+    while waiting:
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+        elif layer.text:
+            digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
+            key = digest, layer.source(0, len(layer.text))
+            if key not in seen:
+                seen.add(key)
+                spans.update((*layer.source(start, end), kind) for start, end, kind in scan_layer(layer.text))
+                waiting.append(_layers_below(layer, most))
+    return scan_layer(text), sorted(spans, key=_by_start)
 
 
 def render_spans(spans: list[Span]) -> str:

@@ -249,6 +249,22 @@ def test_encoded_secrets_are_found_where_they_lie(encode):
     assert secret_scan.find_secrets(secret_scan.redact(text))[1] == []
 
 
+def in_base64(data):
+    return base64.b64encode(data).decode()
+
+
+def kinds_found(text, **options):
+    assert secret_scan.find_secrets(secret_scan.redact(text))[1] == []
+    return {kind for *_, kind in secret_scan.find_secrets(text, **options)[1]}
+
+
+# The credentials in these tests are made up.
+@pytest.mark.parametrize("odd", ["\u00a0", "\u3000", "\u00ad", "\u200b", "\ufeff", "\f", "\0"])
+def test_secrets_beside_unprintable_characters(odd):
+    assert kinds_found(in_base64(f"mot{odd}{SECRET} fin".encode())) == {"assign"}
+    assert kinds_found(in_base64(f"caf\u00e9 {in_base64(SECRET.encode())} fin".encode("latin-1"))) == {"assign"}
+
+
 def test_plain_secrets_follow_the_leftmost_rule():
     assert secret_scan.find_secrets('password="token: abcdefgh123"')[0] == []
     assert secret_scan.find_secrets(f"x {SECRET} AKIA{'A' * 12} {'0f' * 16}")[0] == [(2, 29, "assign"), (31, 47, "access"), (48, 80, "hex")]
