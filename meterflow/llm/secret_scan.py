@@ -43,7 +43,7 @@ _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 _CODED = re.compile(
     r"(?P<percent>(?:%[0-9A-Fa-f]{2})+)"
     r"|(?P<escape>(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+)"
-    r"|(?P<base64>(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2})"
+    r"|(?P<base64>(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2})"
 )
 _URL_BASE64 = bytes.maketrans(b"-_", b"+/")
 # Spans, as (start, end, kind).
@@ -101,11 +101,21 @@ def _clean_text(body: bytes, most: int) -> str | None:
 
 
 def _other_contents(body: bytes, most: int) -> Iterator[str]:
-    """What a base64 run that isn't clean text holds, whatever characters that has."""
-    data = _from_base64(body)
-    yield data.decode("utf-8", "replace")
-    for piece in _inflated(data, most):
-        yield piece.decode("utf-8", "replace")
+    """All that may lie in a base64 run which isn't clean text as a whole.
+
+    The passage can start behind other characters of the run, such as a path,
+    so the run is read from each of its first four places.
+    """
+    for shift in range(4):
+        data = _from_base64(body[shift:])
+        yield data.decode("utf-8", "replace")
+        for magic in re.finditer(rb"\x1f\x8b\x08", data):
+            for piece in _inflated(data[magic.start() :], most):
+                yield piece.decode("utf-8", "replace")
+    for start in (0, *(m.end() for m in re.finditer(rb"/", body))):
+        if body[start : start + 1] == b"e" and _is_compressed(_from_base64(body[start : start + 4])):
+            for piece in _inflated(_from_base64(body[start:]), most):
+                yield piece.decode("utf-8", "replace")
 
 
 def _body(coded: str) -> bytes:

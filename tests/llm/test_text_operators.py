@@ -265,6 +265,12 @@ def test_secrets_beside_unprintable_characters(odd):
     assert kinds_found(in_base64(f"caf\u00e9 {in_base64(SECRET.encode())} fin".encode("latin-1"))) == {"assign"}
 
 
+@pytest.mark.parametrize("before", ["CONFIG=", "see ?data=", "https://host.example/a/", "https://host.example/abc/de/", "x/"])
+@pytest.mark.parametrize("pack", [bytes, zlib.compress, gzip.compress])
+def test_secrets_behind_equals_signs_and_paths(before, pack):
+    assert kinds_found(before + in_base64(pack(SECRET.encode())) + " end") == {"assign"}
+
+
 def test_plain_secrets_follow_the_leftmost_rule():
     assert secret_scan.find_secrets('password="token: abcdefgh123"')[0] == []
     assert secret_scan.find_secrets(f"x {SECRET} AKIA{'A' * 12} {'0f' * 16}")[0] == [(2, 29, "assign"), (31, 47, "access"), (48, 80, "hex")]
