@@ -46,6 +46,8 @@ _CODED = re.compile(
     r"|(?P<base64>(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2})"
 )
 _URL_BASE64 = bytes.maketrans(b"-_", b"+/")
+_MORE_WORDS = re.compile(r"[^\S\n]+\S")
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})(?![A-Za-z0-9+/_=-])")
 # Spans, as (start, end, kind).
 Span = tuple[int, int, str]
 
@@ -118,6 +120,20 @@ def _other_contents(body: bytes, most: int) -> Iterator[str]:
                 yield piece.decode("utf-8", "replace")
 
 
+def _wrapped(text: str, match: re.Match) -> list[int]:
+    """Ends of the lines of a base64 passage that is wrapped at a fixed width, from its first line on."""
+    ends, full = [match.end()], 0
+    while text[ends[-1] - 1] != "=" and (line := _NEXT_LINE.match(text, ends[-1])):
+        # The first line may start behind other text, so the second one can be longer.
+        full = full or max(len(line[1]), len(match[0]))
+        if len(line[1]) > full:
+            break
+        ends.append(line.end(1))
+        if len(line[1]) < full:
+            break
+    return ends
+
+
 def _body(coded: str) -> bytes:
     return "".join(coded.split()).rstrip("=").encode().translate(_URL_BASE64)
 
@@ -126,8 +142,11 @@ def _passages(text: str, most: int) -> Iterator[tuple[int, int, str, bool]]:
     """Encoded passages: start, end, what they decode to, and whether that can take their place."""
     if "%" not in text and "\\" not in text and all(len(token) < 16 for token in text.split()):
         return
+    done = joined = 0
     for match in _CODED.finditer(text):
         (start, end), coded = match.span(), match.group()
+        if start < done:
+            continue
         if match.lastgroup == "percent":
             yield start, end, bytes.fromhex(coded.replace("%", "")).decode("utf-8", "replace"), True
             continue
@@ -135,12 +154,20 @@ def _passages(text: str, most: int) -> Iterator[tuple[int, int, str, bool]]:
             units = re.sub(r"\\x(..)", r"\\u00\1", coded).split("\\u")[1:]
             yield start, end, b"".join(bytes.fromhex(u) for u in units).decode("utf-16-be", "replace"), True
             continue
-        clean = _clean_text(_body(coded), most)
+        ends = _wrapped(text, match) if start >= joined else [end]
+        for last in dict.fromkeys((*ends[:-3:-1], end)):
+            clean = _clean_text(_body(text[start:last]), most)
+            if clean is not None:
+                break
+        # A last line that only spoils a clean passage is taken for an ordinary word below it if more words follow.
+        word = clean is not None and last in ends[-2:] and _MORE_WORDS.match(text, ends[-1]) and text[ends[-1] - 1] != "="
+        if start >= joined and not word and (clean is None or last < ends[-1]):
+            for content in _other_contents(_body(text[start : ends[-1]]), most):
+                yield start, ends[-1], content, False
+            joined = ends[-1]
         if clean is not None:
-            yield start, end, clean, True
-            continue
-        for content in _other_contents(_body(coded), most):
-            yield start, end, content, False
+            yield start, last, clean, True
+            done = last
 
 
 class _Layer:

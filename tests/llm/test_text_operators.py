@@ -271,6 +271,17 @@ def test_secrets_behind_equals_signs_and_paths(before, pack):
     assert kinds_found(before + in_base64(pack(SECRET.encode())) + " end") == {"assign"}
 
 
+@pytest.mark.parametrize("width", [50, 64, 76])
+@pytest.mark.parametrize("pack", [bytes, zlib.compress, gzip.compress])
+def test_secrets_in_wrapped_passages(width, pack):
+    for words in range(20, 40):
+        coded = in_base64(pack(f"{prose(words)} {SECRET}".encode()))
+        text = "key:\n" + "\n".join(coded[i : i + width] for i in range(0, len(coded), width))
+        assert kinds_found(text) == {"assign"}
+        spans = secret_scan.find_secrets(text + "\n\nand more")[1]
+        assert spans == [(5, len(text), "assign")]
+
+
 def test_plain_secrets_follow_the_leftmost_rule():
     assert secret_scan.find_secrets('password="token: abcdefgh123"')[0] == []
     assert secret_scan.find_secrets(f"x {SECRET} AKIA{'A' * 12} {'0f' * 16}")[0] == [(2, 29, "assign"), (31, 47, "access"), (48, 80, "hex")]
