@@ -70,13 +70,29 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0
 
 
-def _inflated(data: bytes, most: int) -> Iterator[bytes]:
-    """The first ``most`` bytes that compressed data unfolds to."""
-    if _is_compressed(data):
+def _members(data: bytes, most: int) -> Iterator[bytes]:
+    """What compressed data unfolds to, through all its members, in chunks of up to ``most`` bytes."""
+    while _is_compressed(data):
+        unfold = zlib.decompressobj(wbits=47)
         try:
-            yield zlib.decompressobj(wbits=47).decompress(data, most)
+            while not unfold.eof and (chunk := unfold.decompress(data, most)):
+                yield chunk
+                data = unfold.unconsumed_tail
         except zlib.error:
             return
+        data = unfold.unused_data.lstrip(b"\0")
+
+
+def _inflated(data: bytes, most: int) -> Iterator[bytes]:
+    """The same in pieces of ``most`` bytes or somewhat more, each with the end of the one before."""
+    piece, new = b"", False
+    for chunk in _members(data, most):
+        piece, new = piece + chunk, True
+        if len(piece) >= most:
+            yield piece
+            piece, new = piece[-(most // 16) :], False
+    if new:
+        yield piece
 
 
 def _from_base64(body: bytes) -> bytes:
@@ -221,8 +237,8 @@ def _layers_below(above: _Layer, most: int) -> Iterator[_Layer]:
 def find_secrets(text: str | None, most: int = 1 << 24) -> tuple[list[Span], list[Span]]:
     """Spans in the text as it stands, and those together with the ones found in decoded layers.
 
-    ``most`` bounds the bytes that one compressed passage may unfold to, so a
-    few crafted bytes can't exhaust a task; the part within it is scanned.
+    Compressed passages that unfold to over ``most`` bytes are scanned in
+    pieces of about that size, so a few crafted bytes can't exhaust a task's memory.
     """
     text = text or ""
     spans, seen, waiting = set(), set(), [iter([_Layer(text)])]

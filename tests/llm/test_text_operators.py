@@ -282,6 +282,13 @@ def test_secrets_in_wrapped_passages(width, pack):
         assert spans == [(5, len(text), "assign")]
 
 
+def test_secrets_far_into_compressed_data():
+    filler = "\u00e9t\u00e9 " * 5000
+    for data in (gzip.compress(f"{filler}{SECRET}".encode()), gzip.compress(filler.encode()) + gzip.compress(SECRET.encode())):
+        for most in (4096, 4097, 1 << 24):
+            assert kinds_found(in_base64(data), most=most) == {"assign"}
+
+
 def test_plain_secrets_follow_the_leftmost_rule():
     assert secret_scan.find_secrets('password="token: abcdefgh123"')[0] == []
     assert secret_scan.find_secrets(f"x {SECRET} AKIA{'A' * 12} {'0f' * 16}")[0] == [(2, 29, "assign"), (31, 47, "access"), (48, 80, "hex")]
