@@ -105,7 +105,8 @@ def forest_pairs(reps: DataFrame, most_region: int) -> DataFrame:
     trees = [F.struct(F.lit(at).alias("tree"), F.slice(ring, at, DEPTH).alias("key")) for at in starts]
     rows = reps.select("doc_id", F.inline(F.array(*trees))).withColumn("first", F.col("key")[0])
     # Regions with too many rows to sort in one task are told apart by the whole key.  Too many equal keys are
-    # sorted in parts, which their first document ties together.
+    # sorted in parts, which their first document ties together.  Neighbours that this parts are still compared
+    # as members of one crowd, so the size of a region doesn't change the groups.
     crowded = rows.groupBy("tree", "first").agg(F.count(F.lit(1)).alias("near")).where(F.col("near") > most_region)
     equal = (
         rows.groupBy("tree", "key")

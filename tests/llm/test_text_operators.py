@@ -152,6 +152,12 @@ def test_form_letters_equal_brute_force(spark, monkeypatch, part_shingles):
     assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)
 
 
+def test_form_letters_in_split_regions_equal_brute_force(spark):
+    texts = form_letters(700)
+    found = {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(documents(spark, texts), most_region=20).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)
+
+
 def test_crowded_regions_are_split(spark):
     base = prose(200).split()
     texts = [" ".join(base[:199] + [f"end{i}"]) for i in range(60)]
