@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import dedup, language_model, mixing, neighbours, packing, page_text, quality, secret_scan, toxicity
+from meterflow.llm import dedup, language_model, mixing, neighbours, packing, page_text, personal_data, quality, secret_scan, toxicity
 from meterflow.llm.common import id_remainder
 from meterflow.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
 
 
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail and network addresses, cards, phone numbers and other personal data of every document."""
+    return personal_data.personal_data_digests(personal_data.find_personal_data(read_table(spark, tables_dir, "documents")))
+
+
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out of training."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
