@@ -5,15 +5,18 @@ graph is cut into partitions of equal size with few edges between them.  A
 softmax classifier learns from the graph how likely a vector's neighbours lie
 in each partition.  It then places every vector in its likeliest partition and
 sends every query to its likeliest ones, until they hold nearly all of the
-expected neighbours; there, candidates are ranked by their exact cosine.
+expected neighbours; there, candidates are ranked by their exact cosine.  The
+partitions of a large table are cut again, each by a classifier of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,48 +90,79 @@ def route(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(np.float64)
+def _matrix(column: pd.Series, kind: type = np.float64) -> np.ndarray:
+    return np.stack(column.to_numpy()).astype(kind, copy=False)
 
 
-def train_router(vectors: DataFrame, parts: int, sample_rows: int, k: int = 10) -> np.ndarray:
-    """Router fitted in one task on at most ``sample_rows`` vectors, those whose ids hash lowest."""
+def train_routers(vectors: DataFrame, parts: int, rows: int, sample_rows: int, k: int = 10) -> dict[int, np.ndarray]:
+    """Router of each value of ``part``, fitted in a task of its own on about ``sample_rows`` of its vectors.
 
-    def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        rows = unit(_matrix(sample.sort_values("vec_id")["embedding"]))
-        weights = np.zeros((rows.shape[1] + 1, 1))
-        if 1 < parts < len(rows):
-            graph = neighbour_graph(rows.astype(np.float32), k)
-            weights = fit_router(rows, neighbour_shares(graph, partition_graph(rows, graph, parts), parts))
-        return pd.DataFrame({"row": range(len(weights)), "weights": list(weights)})
+    ``rows`` is the number of rows that a value of ``part`` has on average.
+    """
+    bound = F.lit(2.0**63) * (2 * min(1.0, sample_rows / max(rows, 1)) - 1)
+
+    def fit(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("vec_id").iloc[: 2 * sample_rows]
+        vectors = unit(_matrix(sample["embedding"]))
+        weights = np.zeros((vectors.shape[1] + 1, 1))
+        if 1 < parts < len(vectors):
+            graph = neighbour_graph(vectors.astype(np.float32), k)
+            weights = fit_router(vectors, neighbour_shares(graph, partition_graph(vectors, graph, parts), parts))
+        return pd.DataFrame({"part": key[0], "weights": [weights.ravel()], "width": weights.shape[1]})
 
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
-    fitted = sample.groupBy(F.lit("all")).applyInPandas(fit, "row int, weights array<double>").orderBy("row").collect()
-    return np.array([r["weights"] for r in fitted])
+    sample = vectors.where(F.xxhash64("vec_id") <= bound)
+    fitted = sample.groupBy("part").applyInPandas(fit, "part int, weights array<double>, width int").collect()
+    return {r["part"]: np.array(r["weights"]).reshape(-1, r["width"]) for r in fitted}
+
+
+def likeliest(vectors: np.ndarray, levels: list[dict[int, np.ndarray]], coverage: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and partition of every visit: each row's likeliest partitions until they hold ``coverage`` of its neighbours.
+
+    With ``coverage`` 0 each row has one partition.  The routers of a further level choose among the parts of a partition.
+    """
+    row, part = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+    for level in levels:
+        width = max(weights.shape[1] for weights in level.values())
+        rows, parts = [], []
+        for one in np.unique(part):
+            own = row[part == one]
+            if one not in level:  # too few rows to be in the sample
+                rows, parts = [*rows, own], [*parts, np.full(len(own), one * width)]
+                continue
+            chances = route(vectors[own], level[one])
+            order = np.argsort(-chances, axis=1)
+            ranked = np.take_along_axis(chances, order, axis=1)
+            visited = np.cumsum(ranked, axis=1) - ranked < coverage
+            visited[:, 0] = True
+            rows.append(np.repeat(own, visited.sum(axis=1)))
+            parts.append(one * width + order[visited])
+        row, part = np.concatenate(rows), np.concatenate(parts)
+    return row, part
 
 
 def _nearest(k: int):
     """Function from one block of the index and the queries sent to it to each query's k nearest there."""
 
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        found: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(index) and len(queries):
             index = index.sort_values("vec_id")
-            ids, rows = index["vec_id"].to_numpy(), _matrix(index["embedding"])
-            lengths = np.sqrt((rows * rows).sum(axis=1))
-            for at in range(0, len(queries), 256):
-                part = queries.iloc[at : at + 256]
+            ids, rows = index["vec_id"].to_numpy(), _matrix(index["embedding"], np.float32)
+            units = unit(rows.astype(np.float64)).astype(np.float32).T
+            for at in range(0, len(queries), 64):
+                part = queries.iloc[at : at + 64]
                 asked = _matrix(part["embedding"])
-                near = (asked / np.sqrt((asked * asked).sum(axis=1))[:, None]) @ (rows / lengths[:, None]).T
+                near = unit(asked).astype(np.float32) @ units
                 near[part["vec_id"].to_numpy()[:, None] == ids] = -np.inf
                 kth = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
                 for query_id, vector, scores, least in zip(part["vec_id"], asked, near, kth):
-                    # Equal vectors must score equally, so what may tie is scored again row by row.
-                    close = np.flatnonzero((scores >= least - 1e-12) & (scores > -np.inf))
-                    exact = (rows[close] * vector).sum(axis=1) / (lengths[close] * np.sqrt((vector * vector).sum()))
+                    # Single precision is off by less than 1e-5; whatever may be among the nearest is scored again.
+                    close = np.flatnonzero((scores >= least - 2e-5) & (scores > -np.inf))
+                    exact = rows[close].astype(np.float64)
+                    exact = (exact * vector).sum(axis=1) / (np.sqrt((exact * exact).sum(axis=1)) * np.sqrt((vector * vector).sum()))
                     best = np.argsort(-exact, kind="stable")[:k]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[close[best]], "score": exact[best]}))
-        return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+                    found.append((np.full(len(best), query_id), ids[close[best]], exact[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
 
@@ -153,45 +187,45 @@ def nearest_neighbours(
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id.  A query visits its likeliest partitions until their probabilities
-    reach ``coverage``.  Vectors that are NULL, zero or hold NULL or non-finite
-    components take no part; of equal vectors only the k + 1 smallest ids can
-    be among the k nearest, so only those are indexed; other columns are
-    ignored; an empty table gives no rows.
+    reach ``coverage``.  A table that needs more than ``most_partitions``
+    partitions has two levels of them.  Routers are fitted on about
+    ``sample_rows`` vectors each; every vector is indexed.  Vectors that are
+    NULL, zero or hold NULL or non-finite components take no part; of equal
+    vectors only the k + 1 smallest ids can be among the k nearest, so only
+    those are indexed; other columns are ignored; an empty table gives no rows.
     """
     known = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", is_query.alias("is_query"))
-    parts = int(min(most_partitions, max(1, round(known.count() / partition_rows))))
-    router = known.sparkSession.sparkContext.broadcast(train_router(known.select("vec_id", "embedding"), parts, sample_rows))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                yield b.assign(part=np.argmax(route(unit(_matrix(b["embedding"])), router.value), axis=1))
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                chances = route(unit(_matrix(b["embedding"])), router.value)
-                order = np.argsort(-chances, axis=1)
-                before = np.cumsum(np.take_along_axis(chances, order, axis=1), axis=1) - np.take_along_axis(chances, order, axis=1)
-                yield b.assign(parts=[o[reached < coverage] for o, reached in zip(order, before)])
+    context, total = known.sparkSession.sparkContext, known.count()
+    wanted = max(1, round(total / partition_rows))
+    parts = wanted if wanted <= most_partitions else math.ceil(math.sqrt(wanted))
+
+    def visits(levels: Broadcast, coverage: float, rows: DataFrame) -> DataFrame:
+        def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                if len(b):
+                    row, part = likeliest(unit(_matrix(b["embedding"])), levels.value, coverage)
+                    yield b.iloc[row].assign(part=part)
+
+        return rows.mapInPandas(visit, "vec_id long, embedding array<float>, part int")
+
+    rows = known.select("vec_id", "embedding")
+    levels = [train_routers(rows.withColumn("part", F.lit(0)), parts, total, sample_rows)]
+    if parts < wanted and levels[0]:
+        placed = visits(context.broadcast(levels), 0.0, rows)
+        levels.append(train_routers(placed, math.ceil(wanted / parts), total // parts, sample_rows))
+    routers = context.broadcast(levels)
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
-    placed = (
-        known.select("vec_id", "embedding", F.row_number().over(equal).alias("copy")).where(F.col("copy") <= k + 1)
-        .select("vec_id", "embedding").mapInPandas(place, "vec_id long, embedding array<float>, part int")
-    )
-    sizes = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    blocks = {r["part"]: r["blocks"] for r in sizes.collect()}  # at most most_partitions rows
-    count = F.element_at(F.create_map(*[F.lit(int(x)) for p in range(parts) for x in (p, blocks.get(p, 0))]), F.col("part"))
-    index = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
+    distinct = rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+    placed = visits(routers, 0.0, distinct)
+    blocks = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    index = placed.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     queries = (
-        known.where("is_query").select("vec_id", "embedding")
-        .mapInPandas(send, "vec_id long, embedding array<float>, parts array<int>")
-        .select("vec_id", "embedding", F.explode("parts").alias("part"))
-        .where(count > 0)
-        .select("*", F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias("block"))
+        visits(routers, coverage, known.where("is_query").select("vec_id", "embedding"))
+        .join(blocks, "part")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    found = index.groupBy("part", "block").cogroup(queries.groupBy("part", "block")).applyInPandas(
+    found = index.drop("blocks").groupBy("part", "block").cogroup(queries.drop("blocks").groupBy("part", "block")).applyInPandas(
         _nearest(k), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

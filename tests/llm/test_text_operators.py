@@ -301,7 +301,8 @@ def test_plain_secrets_follow_the_leftmost_rule():
     assert secret_scan.redact("clean text") == "clean text" and secret_scan.redact(None) is None
 
 
-def test_neighbours_recall_and_ties(spark):
+@pytest.mark.parametrize("most_partitions", [256, 4])
+def test_neighbours_recall_and_ties(spark, most_partitions):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
     vectors = (centres[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))).astype("float32")
@@ -309,7 +310,7 @@ def test_neighbours_recall_and_ties(spark):
     odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16)]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, partition_rows=300, block_rows=100).toPandas()
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, partition_rows=300, block_rows=100, most_partitions=most_partitions).toPandas()
     exact = vectors.astype(float)
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
     hits = 0
