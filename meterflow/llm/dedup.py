@@ -92,6 +92,25 @@ def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(shingles, "doc_id long, shingles array<long>")
 
 
+def _perhaps_in(docs: DataFrame, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The documents whose doc_id is in ``ids``, and a few others.
+
+    Ids are looked up in a bitmap of their hashes, at most ``bits`` / 8 bytes
+    however many there are, so the texts aren't shuffled.
+    """
+
+    def bit(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(bits))
+
+    bitmap = ids.select(bit(F.col("doc_id")).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")
+    )
+    place = F.bitmap_bit_position(bit(F.col("doc_id"))).cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bucket = F.bitmap_bucket_number(bit(F.col("doc_id")))
+    return docs.join(F.broadcast(bitmap), bucket == F.col("bucket")).where(F.getbit(byte, place % 8) == 1).select(docs.columns)
+
+
 def _agreement(a: Column, b: Column) -> Column:
     """Share of equal places of two signatures."""
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / HASHES
@@ -275,7 +294,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, most_reg
     )
     crowds = stored(_crowds(reps), "crowds")
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("doc_id")).distinct()
-    sets = stored(_shingle_table(docs.join(involved, "doc_id", "left_semi"), words), "shingles")
+    sets = stored(_shingle_table(_perhaps_in(docs.select("doc_id", "text"), involved), words), "shingles")
 
     clusters = components(candidates.where(F.col("likeness") >= percent / 100 - CLUSTER_MARGIN))
     to_hubs = stored(_confirmed(_hubs(clusters, reps), sets, percent), "links")
