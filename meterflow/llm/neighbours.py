@@ -32,7 +32,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(vectors), 256):
         near = vectors[at : at + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would hold the whole block
     return np.concatenate(found)
 
 
