@@ -100,11 +100,25 @@ def format_chats(conversations: DataFrame, learn_role: str = "assistant") -> Dat
     )
 
 
-def chat_digests(formatted: DataFrame, learn_role: str = "assistant") -> DataFrame:
-    """Digests of formatted conversations as the grammar reads them back, to compare with their source."""
+def learned_texts(formatted: Column, loss_runs: Column) -> Column:
+    """The pieces of a formatted conversation that its loss mask covers, unescaped."""
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts"))
+    cut = F.aggregate(
+        loss_runs,
+        start,
+        lambda done, run: F.struct(
+            (done["at"] + run["chars"]).alias("at"),
+            F.when(run["loss"], F.array_append(done["texts"], formatted.substr(done["at"], run["chars"]))).otherwise(done["texts"]).alias("texts"),
+        ),
+    )
+    return F.transform(cut["texts"], unescape)
+
+
+def chat_digests(formatted: DataFrame) -> DataFrame:
+    """Digests of formatted conversations as the grammar reads them back and as their masks cut them, to compare with their source."""
     read = formatted.withColumn("turns", parse_chat(F.col("formatted")))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == learn_role), lambda t: t["text"]), "")
+    learned = F.array_join(learned_texts(F.col("formatted"), F.col("loss_runs")), "")
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -10,6 +10,7 @@ demands have the largest dot product with what is left of all three.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,12 +20,17 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+# White space in a row from which the fast tokenizer's stack may overflow.
+_LONG_SPACE = 100_000
+
+
 @lru_cache(maxsize=1)
 def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
     """Tokenizer from a file of base64 tokens and their ids; no text is read as a special token."""
@@ -33,15 +39,35 @@ def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str, end_id: int, max_tokens: int) -> DataFrame:
+class TextTokenizer:
+    """Ids of texts under a byte-level BPE vocabulary.
+
+    ``vocabulary`` is its JSON file; a rank file of the same name beside it
+    serves all texts but those that hold a token added to the vocabulary, which
+    is one id, or extremely long white space.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.ranks = byte_bpe(f"{vocabulary.removesuffix('.json')}.tiktoken")
+        self.whole = Tokenizer.from_file(vocabulary)
+        self.added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
+
+    def ids(self, text: str) -> list[int]:
+        spaced = len(text) >= _LONG_SPACE and re.search(rf"\s{{{_LONG_SPACE}}}", text)
+        if spaced or any(token in text for token in self.added):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.ranks.encode_ordinary(text)
+
+
+def tokenized_pieces(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int) -> DataFrame:
     """Pieces of every document: full sequences from its start, then the rest."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = byte_bpe(ranks_path)
+        tokenizer = TextTokenizer(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), end_id], "<u4").tobytes()
+                ids = np.array([*tokenizer.ids(text or ""), end_id], "<u4").tobytes()
                 for at in range(0, len(ids), 4 * max_tokens):
                     piece = ids[at : at + 4 * max_tokens]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -100,7 +126,7 @@ def pack_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str, end_id: int = 1, max_tokens: int = 2048, shard_documents: int = 8192
+    docs: DataFrame, vocabulary: str, end_id: int = 1, max_tokens: int = 2048, shard_documents: int = 8192
 ) -> DataFrame:
     """Every token of every document in exactly one place of one sequence.
 
@@ -111,5 +137,5 @@ def pack_documents(
     table gives no rows.
     """
     shards = max(1, round(docs.count() / shard_documents))
-    pieces = tokenized_pieces(docs, ranks_path, end_id, max_tokens)
+    pieces = tokenized_pieces(docs, vocabulary, end_id, max_tokens)
     return pack_pieces(pieces.withColumn("loss_tokens", F.col("length")), shards, max_tokens, max_loss_tokens=max_tokens)

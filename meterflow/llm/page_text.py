@@ -2,9 +2,10 @@
 
 Every page is parsed into elements.  The hash of each container element's
 markup is counted per host, over pages with different texts, and elements
-that recur on many pages of their host are that site's template.  They are
-deleted, together with elements whose tag or class says that they are menus,
-adverts, forms, comments and the like.
+that recur on many pages of their host are that site's template, wherever they
+stand.  They are deleted.  What differs from page to page, such as adverts and
+reader comments, and the template of sites with few pages, is told by tags and
+by classes that name nothing else.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.common import stored
+
 _TOKEN = re.compile(
     r"<!--(?:>|.*?(?:-->|\Z))"
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea|title|svg|object)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -35,11 +39,24 @@ CONTAINERS = set("aside div dl footer form header menu nav ol section table ul".
 # Elements that end when the next one of their kind begins in the same parent.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 DROPPED_TAGS = set("nav footer aside form button select dialog menu head".split())
-DROPPED_NAMES = set(
+DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share "
     "sharing sidebar social sponsored subscribe widget".split()
 )
+HEADER_NAMES = frozenset(["header"])
+# Words that say nothing about what an element holds: "ad-box" is an advert, but "share-price" isn't for sharing.
+PLAIN_NAMES = set(
+    "area articles bar block bottom box button buttons container content form group icons inner items left link links list "
+    "module outer overlay page panel posts right row section signup site stories top wrap wrapper".split()
+)
+
+
+@lru_cache(maxsize=10_000)
+def names_only(name: str, kinds: frozenset[str]) -> bool:
+    """Whether a class or id names one of ``kinds`` and nothing else but its place."""
+    parts = set(re.split("[_-]+", name))
+    return not kinds.isdisjoint(parts) and parts <= kinds | PLAIN_NAMES
 
 
 class Element:
@@ -49,7 +66,7 @@ class Element:
 
     def __init__(self, tag: str, attrs: str, start: int, parent: Element | None):
         found = " ".join(a or b or c for a, b, c in _NAMES.findall(attrs)).lower() if attrs else ""
-        self.tag, self.names = tag, set(re.split(r"[\s_-]+", found)) if found else set()
+        self.tag, self.names = tag, found.split()
         self.start, self.end, self.parts, self.parent = start, start, [], parent
 
     def elements(self) -> Iterator[Element]:
@@ -110,7 +127,11 @@ def parse_page(page: str) -> Element:
 
 
 def _dropped(element: Element) -> bool:
-    return element.tag in DROPPED_TAGS or not element.names.isdisjoint(DROPPED_NAMES)
+    return element.tag in DROPPED_TAGS or any(names_only(name, DROPPED_NAMES) for name in element.names)
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or any(names_only(name, HEADER_NAMES) for name in element.names)
 
 
 def main_elements(root: Element) -> list[Element]:
@@ -121,7 +142,7 @@ def main_elements(root: Element) -> list[Element]:
         stack = [parent]
         while stack:
             element = stack.pop()
-            kind = "main" if "main" in element.names and element.tag != "body" else element.tag
+            kind = "main" if element.tag != "body" and any("main" in re.split("[_-]", name) for name in element.names) else element.tag
             # A wrapper named after its sidebar, say, still holds the article; an article named a comment doesn't.
             if element.tag in DROPPED_TAGS or element.tag == "article" and _dropped(element):
                 continue
@@ -172,7 +193,7 @@ def main_text(page: str, template: set[int]) -> str:
         elif part.tag in ("br", "td", "th") and not part.parts:
             blocks[-1].append(" ")
         elif part not in mains and (
-            _dropped(part) and not any(_inside(m, part) for m in mains if m is not root)
+            (_dropped(part) or root in mains and _is_header(part)) and not any(_inside(m, part) for m in mains if m is not root)
             or template and part.tag in CONTAINERS and _hash(page, part) in template
         ):
             continue
@@ -183,14 +204,15 @@ def main_text(page: str, template: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.5) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.5, spread: int = 32) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars (its code points).
 
     An element is template if it recurs on at least ``least_pages`` pages of
     its host and on ``least_share`` of them, pages with equal texts
     counting once.  NULL or empty html gives an empty text; a page without a
     host is cleaned by tags and classes alone; repeated rows are extracted
-    each; other columns are ignored.
+    each; other columns are ignored.  The pages of a host are dealt to
+    ``spread`` tasks.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     hosted = pages.select("page_id", "url", F.col("html").alias("page"), F.nullif(host, F.lit("")).alias("host"))
@@ -210,16 +232,13 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
         .groupBy("host", "element")
         .count()
     )
-    wide = counted.where(F.col("count") >= least_pages)
-    per_host = wide.groupBy("host").agg(
-        F.max(F.when(F.col("element").isNull(), F.col("count"))).alias("pages"),
-        F.collect_list(F.when(F.col("element").isNotNull(), F.struct("element", "count"))).alias("found"),
-    )
-    template = per_host.select(
-        "host",
-        F.transform(
-            F.filter("found", lambda f: f["count"] >= least_share * F.col("pages")), lambda f: f["element"]
-        ).alias("template"),
+    wide = stored(counted.where(F.col("count") >= least_pages), "elements")
+    sizes = wide.where("element IS NULL").select("host", F.col("count").alias("pages"))
+    # Elements on a given share of all pages are at most so many times as many as one page has.
+    template = (
+        wide.where("element IS NOT NULL").join(sizes, "host").where(F.col("count") >= least_share * F.col("pages"))
+        .groupBy("host").agg(F.collect_list("element").alias("template"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,6 +246,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
             texts = [main_text(p or "", set() if t is None else set(t)) for p, t in zip(b["page"], b["template"])]
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return hosted.join(template, "host", "left").select("page_id", "url", "page", "template").mapInPandas(
+    dealt = hosted.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(spread)).cast("int"))
+    return dealt.join(template, ["host", "part"], "left").select("page_id", "url", "page", "template").mapInPandas(
         extract, "page_id long, url string, text string, n_chars long"
     )

@@ -39,7 +39,7 @@ def odd_texts():
 
 OPERATORS = {
     "mixing": lambda d: mixing.mix_sources(d),
-    "packing": lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
+    "packing": lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
     "dedup": lambda d: dedup.near_duplicates(d),
     "quality": lambda d: quality.judge_quality(d, steps=1),
     "language_model": lambda d: language_model.score_texts(d, F.col("doc_id") % 2 == 0),
@@ -87,7 +87,9 @@ def test_packing_places_every_id_once(spark, odd_texts):
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = packing.pack_documents(documents(spark, odd_texts), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
+    # A text may name the vocabulary's end token, and a million spaces in a row overflow the fast tokenizer.
+    odd_texts = [*odd_texts, "a<|endoftext|> b", " " * 1_000_000 + "c", "<|endoftext|>"]
+    rows = packing.pack_documents(documents(spark, odd_texts), os.path.join(folder, "byte_bpe_50k.json")).toPandas()
     for i, text in enumerate(odd_texts):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = rows[rows.doc_id == i].sort_values("start")
@@ -180,6 +182,9 @@ def test_chats_read_back_identically(spark, texts):
     assert at == len(row["formatted"])
     digest = chat.chat_digests(formatted).first()
     assert digest["loss_sha256"] == hashlib.sha256((texts[1] or "").encode()).hexdigest()
+    # A mask that covers everything is read as it stands.
+    whole = formatted.withColumn("loss_runs", F.array(F.struct(F.length("formatted").alias("chars"), F.lit(True).alias("loss"))))
+    assert chat.chat_digests(whole).first()["loss_sha256"] != digest["loss_sha256"]
     assert chat.format_chats(table.limit(0)).count() == 0
 
 
