@@ -38,20 +38,38 @@ _NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE|FLOAT|INT|SMALLINT|TINYINT)"
 
 
+# Payloads as nearly all meters write them: known fields with values of their type, and others with plain values.
+# These are read straight into columns; all others are looked at field by field.
+_NUMBER_TOKEN = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_TIME_TOKEN = r"(?:0|[1-9]\d{0,9}+)(?:\.\d{1,7}+)?+"
+_TEXT_TOKEN = r'"[ !#-\[\]-~]*+"'
+_USUAL_FIELD = (
+    rf'(?:"t_(?:measurement|report)" ?+: ?+(?:{_TIME_TOKEN}|"{_TIME_TOKEN}"|null)'
+    rf'|"(?:device_id|signal_name)" ?+: ?+(?:{_TEXT_TOKEN}|null)'
+    rf'|"value" ?+: ?+(?:{_NUMBER_TOKEN}|NaN|null)'
+    rf'|"(?!(?:t_measurement|t_report|device_id|signal_name|value)")\w++" ?+: ?+(?:{_NUMBER_TOKEN}|{_TEXT_TOKEN}|true|false|null))'
+)
+_USUAL = rf"^\{{{_USUAL_FIELD}(?:, ?+{_USUAL_FIELD})*+\}}$"
+_STRINGS = r'"(?:[^"\\]|\\.)*+"'
+
+
 def payload_text(value: Column) -> Column:
     """Payload bytes (or text) as UTF-8 text, byte for byte."""
     return value.cast("string")
 
 
-def _one_object(value: Column, schema: str) -> Column:
-    """The payload read as one JSON object; NULL if it is anything else.
+def _one_value(value: Column, schema: str) -> Column:
+    """The payload read as one JSON value of the array type ``schema``; NULL if it is anything else.
 
     The JSON reader stops after the first value it finds.  As the first of two
-    array elements, a payload with anything after its object, or with several
-    objects, doesn't give exactly two elements.
+    array elements, a payload with anything after its value, or with several
+    values, doesn't give exactly two elements.  The reader that takes NaN also
+    takes infinite numbers, which JSON doesn't have.
     """
-    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(",null]")), schema, JSON_OPTIONS)
-    return F.when(F.size(elements) == 2, elements[0])
+    text = payload_text(value)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, JSON_OPTIONS)
+    infinite = text.rlike("INF|Infinity") & F.regexp_replace(text, _STRINGS, "").rlike("INF|Infinity")
+    return F.when(~infinite & (F.size(elements) == 2), elements[0])
 
 
 def _kind(field: Column) -> Column:
@@ -75,16 +93,17 @@ def parse_payload(value: Column) -> Column:
     fields are NULL, so the reading row is kept and later checks flag it.
     """
     # As the argument of a function over an array, the parsed object is computed once, not once a field.
-    return F.transform(
-        F.array(_one_object(value, _RAW_READING)),
+    by_field = F.transform(
+        F.array(_one_value(value, _RAW_READING)),
         lambda raw: F.struct(*[_as_json_type(raw[f.name], f.dataType).alias(f.name) for f in READING_SCHEMA.fields]),
     )[0]
+    text = payload_text(value)
+    return F.when(text.rlike(_USUAL), F.from_json(text, READING_SCHEMA, JSON_OPTIONS)).otherwise(by_field)
 
 
 def array_elements(value: Column) -> Column:
     """The elements of a payload that is one JSON array; NULL if it is anything else."""
-    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(",null]")), "array<array<variant>>", JSON_OPTIONS)
-    return F.when(F.size(elements) == 2, elements[0])
+    return _one_value(value, "array<array<variant>>")
 
 
 def parse_element(element: Column) -> Column:
@@ -102,13 +121,13 @@ def reading_columns(parsed: Column) -> list[Column]:
 
 def top_level_fields(value: Column) -> Column:
     """Comma-joined, byte-ordered distinct top-level field names; NULL unless one JSON object."""
-    fields = _one_object(value, "array<map<string, variant>>")
+    fields = _one_value(value, "array<map<string, variant>>")
     return F.when(fields.isNotNull(), F.array_join(F.array_sort(F.array_distinct(F.map_keys(fields))), ","))
 
 
 def time_is_quoted(value: Column) -> Column:
     """TRUE when the payload's t_measurement is a JSON string rather than a number."""
-    return F.coalesce(_kind(_one_object(value, _RAW_READING)["t_measurement"]) == "STRING", F.lit(False))
+    return F.coalesce(_kind(_one_value(value, _RAW_READING)["t_measurement"]) == "STRING", F.lit(False))
 
 
 def coerce_readings(df):

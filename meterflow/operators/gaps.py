@@ -187,12 +187,13 @@ def fill_gaps(
     out_cols = [
         t_out.alias("t_measurement"),
         report_out.alias("t_report"),
-        *[F.col(k) for k in keys],
+        # Named anew, so that both sides of the union have columns of their own; set operations on the result need that.
+        *[F.col(k).alias(k) for k in keys],
         filled.cast("double").alias("value"),
     ]
     untimed_cols = [F.col(c) for c in cols]
     if carry:
-        out_cols += [*[F.col(c) for c in carry], (raw_value.isNull() & F.col("_next_known").isNull()).alias("waiting")]
+        out_cols += [*[F.col(c).alias(c) for c in carry], (raw_value.isNull() & F.col("_next_known").isNull()).alias("waiting")]
         untimed_cols += [F.lit(False).alias("waiting")]
     if flags:
         out_cols += [generated.alias("generated"), raw_value.isNull().alias("imputed")]

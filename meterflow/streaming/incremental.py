@@ -116,14 +116,15 @@ def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFra
     refuse_fresh_checkpoint(spark, tables.checkpoint, *appended)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_records(spark, distinct_records(batch), tables.ledger, batch_id).persist()
+        records = distinct_records(batch).persist()  # so that the source is read once
         try:
+            fresh = unseen_records(spark, records, tables.ledger, batch_id)
             parsed = readings_with_record(fresh).select(*LEDGER_SCHEMA.fieldNames()).withColumn("key", F.col("key").cast("string"))
             write_batch(parsed, tables.ledger, batch_id)
             rows = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
             _update_outputs(spark, tables, rules, fresh, rows, batch_id)
         finally:
-            fresh.unpersist()
+            records.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -174,10 +175,13 @@ def upsert_current(spark: SparkSession, table: str, rows: DataFrame, version: in
     Only the UTC-day partitions the rows touch are read and written.  Versions
     count the upserts of a table; repeating one gives the same table.
     """
-    updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement")))
-    existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day", before=version, only=_days(updates))
-    merged = cur.merge_current(existing, updates).withColumn("day", _day_number(F.col("t_measurement")))
-    replace_partitions(merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day", version)
+    updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement"))).persist()
+    try:
+        existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day", before=version, only=_days(updates))
+        merged = cur.merge_current(existing, updates).withColumn("day", _day_number(F.col("t_measurement")))
+        replace_partitions(merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day", version)
+    finally:
+        updates.unpersist()
 
 
 def _days(updates: DataFrame) -> set[int]:

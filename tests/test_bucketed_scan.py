@@ -68,8 +68,10 @@ def test_observed_values_survive_and_fills_lie_between_neighbours(spark):
             assert 1.0 <= r["value"] <= 10.0
 
 
-def test_trailing_mean_does_not_depend_on_bucket_width(spark):
+def test_trailing_mean_equals_brute_force(spark):
     rows = [("a", t, v) for t, v in [(0, 1.0), (35990, 2.0), (36010, None), (71000, 4.0), (71990, float("nan")), (108000, 6.0)]]
-    df = frame(spark, rows).dropDuplicates(["device_id", "signal_name", "t_measurement"])
-    results = [canon(reports.trailing_mean(df, 3600, width).collect()) for width in (3600, 7200, 86400)]
-    assert results[0] == results[1] == results[2]
+    for window in (3600, 7200):
+        got = {round(float(r["t_measurement"]) * 10): r["window_mean"] for r in reports.trailing_mean(frame(spark, rows), window).collect()}
+        for _, t, _ in rows:
+            known = [v for _, at, v in rows if t - 10 * window < at <= t and v is not None and v == v]
+            assert got[t] == (sum(known) / len(known) if known else None)

@@ -57,6 +57,10 @@ def test_anything_but_one_json_object_gives_no_reading(spark, payload):
         ('"device_id": 123, "signal_name": "s"', (None, None, None, "s", None)),
         ('"device_id": {"a": 1}, "signal_name": true', (None,) * 5),
         ('"value": "NaN", "device_id": "m1"', (None, None, "m1", None, None)),
+        ('"value": Infinity, "device_id": "m1"', (None,) * 5),
+        ('"value": -INF, "device_id": "m1"', (None,) * 5),
+        ('"value": 1, "fw": +Infinity', (None,) * 5),
+        ('"value": 1, "fw": "INF", "device_id": "Infinity"', (None, None, "Infinity", None, 1.0)),
         ('"value": "-INF", "t_report": true', (None,) * 5),
         ('"t_report": "17,5", "t_measurement": "17.5"', (Decimal("17.5"), None, None, None, None)),
     ],

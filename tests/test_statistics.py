@@ -173,18 +173,20 @@ def test_cadence_audit_against_exact_medians(spark):
         series[(dev, sig)].append(t)
     steps = {(r[0], r[1]): r[2] for r in duck(d).execute("SELECT device_id, signal_name, step_seconds FROM series_settings").fetchall()}
     got = {(r["device_id"], r["signal_name"]): r for r in rep.cadence_audit(spark, d).collect()}
-    assert set(got) == set(series)
+    assert set(got) == set(series) | set(steps)
+    for key in set(steps) - set(series):
+        assert got[key]["readings"] == 0 and not got[key]["matches_configuration"]
     for key, ts in series.items():
         ts.sort()
         gaps_ = sorted(float(b - a) for a, b in zip(ts, ts[1:]))
         r = got[key]
         assert r["readings"] == len(ts) and r["configured_step"] == steps.get(key)
         if not gaps_:
-            assert r["median_spacing"] is None
+            assert r["common_spacing"] is None
             continue
         n = len(gaps_)
-        ranks = [i + 1 for i, g in enumerate(gaps_) if abs(g - r["median_spacing"]) < 1e-9]
-        assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= 0.01 * n + 1
+        ranks = [i + 1 for i, g in enumerate(gaps_) if abs(g - r["common_spacing"]) < 1e-9]
+        assert ranks and min(abs(k - math.ceil(0.1 * n)) for k in ranks) <= 0.01 * n + 1
 
 
 def test_lag_quantile_ranks_and_meters_per_day(spark):
