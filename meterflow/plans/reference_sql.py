@@ -533,3 +533,26 @@ FUTURE_DATED_SQL = _with() + """
 SELECT topic, "partition", "offset", device_id, signal_name, t_measurement,
        (t_measurement - epoch_us("timestamp")::DECIMAL(38,0) / 1000000)::DECIMAL(18,7) AS seconds_ahead
 FROM lineage WHERE t_measurement - epoch_us("timestamp") / 1000000 > 86400"""
+
+LOAD_PROFILES_SQL = f"""WITH resampled AS ({RESAMPLED_15MIN_SQL}),
+known AS (SELECT *, epoch(interval_start)::BIGINT AS sec FROM resampled WHERE mean_value IS NOT NULL),
+every AS (
+  SELECT device_id, signal_name, unnest(range(first, last + 1, 900)) AS sec
+  FROM (SELECT device_id, signal_name, min(epoch(interval_start))::BIGINT AS first, max(epoch(interval_start))::BIGINT AS last
+        FROM resampled GROUP BY device_id, signal_name)),
+by_week AS (SELECT device_id, signal_name, sec % 604800 AS slot, median(mean_value) AS v FROM known GROUP BY ALL),
+by_day AS (SELECT device_id, signal_name, sec % 86400 AS slot, median(mean_value) AS v FROM known GROUP BY ALL),
+by_signal AS (SELECT signal_name, sec % 86400 AS slot, median(mean_value) AS v FROM known GROUP BY ALL)
+SELECT e.device_id, e.signal_name, to_timestamp(e.sec) AS interval_start, coalesce(k.mean_value, w.v, d.v, s.v) AS value,
+  CASE WHEN k.mean_value IS NOT NULL THEN 'measured' WHEN w.v IS NOT NULL THEN 'week' WHEN d.v IS NOT NULL THEN 'day'
+       WHEN s.v IS NOT NULL THEN 'signal' ELSE 'none' END AS source
+FROM every e
+LEFT JOIN known k ON k.device_id = e.device_id AND k.signal_name = e.signal_name AND k.sec = e.sec
+LEFT JOIN by_week w ON w.device_id = e.device_id AND w.signal_name = e.signal_name AND w.slot = e.sec % 604800
+LEFT JOIN by_day d ON d.device_id = e.device_id AND d.signal_name = e.signal_name AND d.slot = e.sec % 86400
+LEFT JOIN by_signal s ON s.signal_name = e.signal_name AND s.slot = e.sec % 86400"""
+
+CHECKED_CHANGES_SQL = f"""WITH changes AS (
+  SELECT *, 1 AS n FROM ({VALIDATED_FILLED_BOTH_DRAINS_SQL}) UNION ALL SELECT *, -1 AS n FROM ({VALIDATED_FILLED_READINGS_SQL}))
+SELECT t_measurement, t_report, device_id, signal_name, value, all_tests_passed, test_output, sum(n)::BIGINT AS copies
+FROM changes GROUP BY ALL HAVING sum(n) <> 0"""

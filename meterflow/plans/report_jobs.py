@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import backtest, delivery, reports, rules, sketches
+from meterflow.operators import backtest, clocks, delivery, profiles, reports, rules, sketches
 from meterflow.operators import quality
 from meterflow.operators import records as rec
 from meterflow.plans import inputs, readings_jobs
@@ -62,6 +62,16 @@ def trailing_hour_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trailing_mean(inputs.current(spark, tables_dir), 3600)
 
 
+def complete_load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken 15-minute load profiles; silent intervals take the usual value of their time of the week or day."""
+    return profiles.complete_profiles(resample_15min_mean(spark, tables_dir))
+
+
+def meter_clock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each meter's clock gains or loses against the bus, undisturbed by late deliveries."""
+    return clocks.clock_drift(inputs.lineage(spark, tables_dir))
+
+
 def outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silences longer than ten configured cadence steps in each series."""
     return reports.outages(inputs.current(spark, tables_dir), tables.series_settings(spark, tables_dir))
