@@ -32,9 +32,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates, and all others that have none."""
+    """The first document of every group of near duplicates, and all others that have none; repeated rows stay once."""
     repeated = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
