@@ -87,7 +87,7 @@ def compact_batches(spark: SparkSession, table: str, schema: StructType) -> None
 
 
 def unseen_records(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` (already one per record) whose record id ``table`` does not hold yet.
+    """Rows of ``batch`` whose record id ``table`` does not hold yet.
 
     The stored table's own folder for this batch is left out, so a replayed
     batch still writes all of its records.

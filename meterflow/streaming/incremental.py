@@ -116,15 +116,15 @@ def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFra
     refuse_fresh_checkpoint(spark, tables.checkpoint, *appended)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch).persist()  # so that the source is read once
+        batch.persist()  # so that the source is read once
         try:
-            fresh = unseen_records(spark, records, tables.ledger, batch_id)
+            fresh = distinct_records(unseen_records(spark, batch, tables.ledger, batch_id))
             parsed = readings_with_record(fresh).select(*LEDGER_SCHEMA.fieldNames()).withColumn("key", F.col("key").cast("string"))
             write_batch(parsed, tables.ledger, batch_id)
             rows = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
             _update_outputs(spark, tables, rules, fresh, rows, batch_id)
         finally:
-            records.unpersist()
+            batch.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 
