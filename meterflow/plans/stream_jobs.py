@@ -73,7 +73,7 @@ def stream_latest_reading_per_series(spark: SparkSession, tables_dir: str) -> Da
 
 
 def stream_checked_gap_filled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked, gap-filled readings kept current by recomputing the series each batch touches."""
+    """Checked, gap-filled readings kept current by refilling the stretches that each batch's readings change."""
     t = _two_runs(spark, tables_dir, "stream_checked_gap_filled_readings", ("checked_filled",), rules=True)
     return read_output(spark, t, "checked_filled")
 

@@ -8,11 +8,10 @@ All of them share one runner.  For each micro-batch it
 2. parses the new records and writes them to the ledger's batch folder;
 3. updates the outputs the caller asked for: appended tables (parsed,
    checked, alerts, quarantine) get a batch folder each, upserted tables
-   replace only the partitions the batch touches: current readings and
-   hourly counts by UTC day of measurement, the checked gap-filled table by a
-   hash bucket of the series (recomputed for the touched series only); the
-   latest-value table, a row a series, gets a new version built from the
-   previous one.
+   replace only the UTC days the batch touches: current readings, hourly
+   counts and the checked gap-filled table, which is filled anew only between
+   the known values around new readings; the latest-value table, a row a
+   series, gets a new version built from the previous one.
 
 Offsets are checkpointed by Spark; batch folders and versions are keyed by
 batch id, built from older ones only and written with overwrite, so a
@@ -32,7 +31,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from meterflow.functions.payload import READING_SCHEMA, SERIES_KEYS
 from meterflow.functions.times import hour_start
 from meterflow.operators import current as cur
-from meterflow.operators import gaps, quality, reports
+from meterflow.operators import quality, reports
 from meterflow.operators.records import distinct_records, quarantine_malformed, readings_with_record
 from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
@@ -47,6 +46,7 @@ from meterflow.streaming.batches import (
     write_batch,
 )
 from meterflow.streaming.gapfill import read_filled, update_filled
+from meterflow.streaming.refill import day_number, read_checked_filled, update_checked_filled
 
 LEDGER_SCHEMA = StructType(
     [f for f in ENVELOPE_SCHEMA.fields if f.name in ("topic", "partition", "offset", "timestamp")]
@@ -77,10 +77,6 @@ LATEST_SCHEMA = StructType(
     + [StructField("last_value", READING_SCHEMA["value"].dataType)]
 )
 
-FILLED_CHECKED_SCHEMA = StructType(
-    list(READING_SCHEMA.fields) + [StructField("all_tests_passed", BooleanType()), StructField("test_output", StringType())]
-)
-
 OUTPUTS = ("checked", "alerts", "quarantine", "current", "hourly_counts", "latest", "checked_filled", "filled")
 
 
@@ -158,27 +154,23 @@ def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows:
     if "filled" in out:
         update_filled(spark, tables.path("filled"), tables.path("filled_open"), rows, batch_id)
     if "checked_filled" in out:
-        _refresh_checked_filled(spark, tables, rules, rows, batch_id)
+        update_checked_filled(spark, tables.path("checked_filled"), rules, rows, batch_id)
     if "current" in out or "latest" in out:
         upsert_current(spark, tables.path("current"), rows, batch_id)
         if "latest" in out:
             _refresh_latest(spark, tables.path("latest"), tables.path("current"), rows, batch_id)
 
 
-def _day_number(t):
-    return F.floor(t / F.lit(86400)).cast("bigint")
-
-
 def upsert_current(spark: SparkSession, table: str, rows: DataFrame, version: int) -> None:
     """Upsert readings (with their record's id and broker time) into a current-readings table.
 
     Only the UTC-day partitions the rows touch are read and written.  Versions
     count the upserts of a table; repeating one gives the same table.
     """
-    updates = cur.current_readings(rows).withColumn("day", _day_number(F.col("t_measurement"))).persist()
+    updates = cur.current_readings(rows).withColumn("day", day_number(F.col("t_measurement"))).persist()
     try:
         existing = read_partitioned(spark, table, CURRENT_SCHEMA, "day", before=version, only=_days(updates))
-        merged = cur.merge_current(existing, updates).withColumn("day", _day_number(F.col("t_measurement")))
+        merged = cur.merge_current(existing, updates).withColumn("day", day_number(F.col("t_measurement")))
         replace_partitions(merged.select(*CURRENT_SCHEMA.fieldNames(), "day"), table, "day", version)
     finally:
         updates.unpersist()
@@ -229,37 +221,6 @@ def _refresh_latest(spark, table: str, current_table: str, rows: DataFrame, batc
     carried.write.mode("overwrite").parquet(version_path(table, batch_id + 1))
 
 
-def _series_match(left: DataFrame, right: DataFrame):
-    return [left[k].eqNullSafe(right[k]) for k in SERIES_KEYS]
-
-
-SERIES_BUCKETS = 256
-
-
-def _series_bucket():
-    return F.pmod(F.xxhash64(*[F.col(k) for k in SERIES_KEYS]), F.lit(SERIES_BUCKETS))
-
-
-def _refresh_checked_filled(spark, tables: StreamTables, rules: DataFrame, rows: DataFrame, batch_id: int) -> None:
-    """Gap-fill and validate again only the series this batch touched (NULL keys included).
-
-    The table is partitioned by a hash bucket of the series; only the touched
-    buckets are rewritten, with their untouched series carried over.
-    """
-    table = tables.path("checked_filled")
-    touched = rows.select(*SERIES_KEYS).distinct().withColumn("bucket", _series_bucket())
-    # At most SERIES_BUCKETS values.
-    buckets = {r["bucket"] for r in touched.select("bucket").distinct().collect()}
-    if not buckets:
-        return
-    ledger = read_batches(spark, tables.ledger, LEDGER_SCHEMA).where(F.col("batch_id") <= batch_id)
-    affected = ledger.join(touched, on=_series_match(ledger, touched), how="left_semi").select(*READING_SCHEMA.fieldNames())
-    recomputed = quality.validate(gaps.fill_gaps(affected), rules).select(*FILLED_CHECKED_SCHEMA.fieldNames())
-    previous = read_partitioned(spark, table, FILLED_CHECKED_SCHEMA, "bucket", before=batch_id, only=buckets)
-    kept = previous.join(touched, on=_series_match(previous, touched), how="left_anti").select(*FILLED_CHECKED_SCHEMA.fieldNames())
-    replace_partitions(kept.unionByName(recomputed).withColumn("bucket", _series_bucket()), table, "bucket", batch_id)
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """A day-partitioned current-readings table in its published columns."""
     return cur.public_view(read_partitioned(spark, table, CURRENT_SCHEMA, "day"))
@@ -282,5 +243,5 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
     if name == "filled":
         return read_filled(spark, tables.path("filled"), tables.path("filled_open"))
     if name == "checked_filled":
-        return read_partitioned(spark, tables.path(name), FILLED_CHECKED_SCHEMA, "bucket").select(*FILLED_CHECKED_SCHEMA.fieldNames())
+        return read_checked_filled(spark, tables.path(name))
     raise ValueError(name)
