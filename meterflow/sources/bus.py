@@ -7,7 +7,7 @@ offset, timestamp, timestampType):
   expired before they were read;
 - Parquet files of envelopes landing in a folder (or matching a glob), the
   offline stand-in for the topic, one micro-batch per ``files_per_batch``
-  files.
+  files, or a single one for all files that have arrived.
 """
 
 from __future__ import annotations
@@ -49,18 +49,29 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class EnvelopeFiles:
-    """Envelope Parquet files matching ``pattern``; new matching files are new records."""
+    """Envelope Parquet files matching ``pattern``; new matching files are new records.
+
+    Without ``files_per_batch``, a run takes all that has arrived as one
+    micro-batch, so its cost follows the records and not the number of files.
+    """
 
     pattern: str
-    files_per_batch: int = 1
+    files_per_batch: int | None = 1
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.pattern)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.pattern)
 
 
-def table_files(tables_dir: str, names: list[str], files_per_batch: int = 1) -> EnvelopeFiles:
+def table_files(tables_dir: str, names: list[str], files_per_batch: int | None = None) -> EnvelopeFiles:
     """The envelope tables ``names`` inside ``tables_dir`` as one file topic.
 
+    A table may be one file or a folder of many.  Every micro-batch looks up
+    known records and rewrites the tables it updates, so by default each run
+    drains its tables as one micro-batch.
+
     The pattern is a glob even for one table, so the stream resolves files
     relative to the folder rather than treating the file as the base path.
     """
