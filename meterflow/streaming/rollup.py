@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.payload import SERIES_KEYS, parse_payload, reading_columns
+from meterflow.functions.payload import SERIES_KEYS, parse_payload
 from meterflow.functions.times import epoch_to_timestamp, timestamp_to_epoch
 from meterflow.operators.reports import known, known_value
 from meterflow.streaming.gapfill import MAX_SECONDS_AHEAD
@@ -24,7 +24,8 @@ from meterflow.streaming.gapfill import MAX_SECONDS_AHEAD
 
 def hourly_rollup_stream(envelopes: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """The streaming hourly rollup of an envelope stream (see the module docstring)."""
-    parsed = envelopes.select("timestamp", *reading_columns(parse_payload(F.col("value"))))
+    # Filters on parsed columns don't move below inline, so each payload is parsed once and not once a condition.
+    parsed = envelopes.select("timestamp", F.inline_outer(F.array(parse_payload(F.col("value")))))
     plausible = F.col("t_measurement") - timestamp_to_epoch(F.col("timestamp")) <= MAX_SECONDS_AHEAD
     readings = parsed.where(F.col("device_id").isNotNull() & F.col("signal_name").isNotNull() & plausible)
     timed = readings.withColumn("measured_at", epoch_to_timestamp(F.col("t_measurement"))).withWatermark("measured_at", lateness)

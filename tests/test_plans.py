@@ -4,6 +4,8 @@ from conftest import data_dir
 
 from meterflow.plans import readings_jobs as rj
 from meterflow.plans import report_jobs as rep
+from meterflow.sources.bus import table_files
+from meterflow.streaming.rollup import hourly_rollup_stream
 
 
 def physical(df) -> str:
@@ -36,3 +38,11 @@ def test_envelopes_are_scanned_once_per_job(spark):
     final = physical(df).split("== Initial Plan ==")[0]
     assert final.count("envelopes.parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_rollup_stream_parses_each_payload_once(spark, capsys):
+    stream = hourly_rollup_stream(table_files(data_dir("sf0.001"), ["envelopes"]).read(spark))
+    stream.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    parsing = [line for line in plan.splitlines() if "RLIKE" in line]
+    assert len(parsing) == 1 and "Generate inline" in parsing[0]
