@@ -5,6 +5,7 @@ from conftest import data_dir
 from meterflow.plans import readings_jobs as rj
 from meterflow.plans import report_jobs as rep
 from meterflow.sources.bus import table_files
+from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.rollup import hourly_rollup_stream
 
 
@@ -40,8 +41,9 @@ def test_envelopes_are_scanned_once_per_job(spark):
     assert "ReusedExchange" in final
 
 
-def test_rollup_stream_parses_each_payload_once(spark, capsys):
-    stream = hourly_rollup_stream(table_files(data_dir("sf0.001"), ["envelopes"]).read(spark))
+def test_rollup_stream_parses_each_payload_once(spark, capsys, tmp_path):
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(str(tmp_path / "envelopes.parquet"))
+    stream = hourly_rollup_stream(table_files(str(tmp_path), ["envelopes"]).read(spark))
     stream.explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     parsing = [line for line in plan.splitlines() if "RLIKE" in line]
