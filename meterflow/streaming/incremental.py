@@ -35,6 +35,7 @@ from meterflow.operators import quality, reports
 from meterflow.operators.records import distinct_records, quarantine_malformed, readings_with_record
 from meterflow.sources.tables import ENVELOPE_SCHEMA
 from meterflow.streaming.batches import (
+    has_earlier_batches,
     read_batches,
     read_latest_version,
     read_partitioned,
@@ -112,7 +113,8 @@ def run_stream(spark: SparkSession, source, tables: StreamTables, rules: DataFra
     refuse_fresh_checkpoint(spark, tables.checkpoint, *appended)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # so that the source is read once
+        if "quarantine" in tables.outputs or has_earlier_batches(spark, tables.ledger, batch_id):
+            batch.persist()  # the quarantine or the lookup of known records reads it too
         try:
             fresh = distinct_records(unseen_records(spark, batch, tables.ledger, batch_id))
             parsed = readings_with_record(fresh).select(*LEDGER_SCHEMA.fieldNames()).withColumn("key", F.col("key").cast("string"))
@@ -140,8 +142,11 @@ def _checked(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _update_outputs(spark, tables: StreamTables, rules, fresh: DataFrame, rows: DataFrame, batch_id: int) -> None:
     out = tables.outputs
-    if "checked" in out or "alerts" in out or "hourly_counts" in out:
-        checked = _checked(rows, rules).persist()
+    readers = {"checked", "alerts", "hourly_counts"} & set(out)
+    if readers:
+        checked = _checked(rows, rules)
+        if len(readers) > 1:
+            checked.persist()
         if "checked" in out:
             write_batch(checked, tables.path("checked"), batch_id)
         if "alerts" in out:
@@ -187,12 +192,15 @@ def _upsert_counts(spark, table: str, checked: DataFrame, batch_id: int) -> None
         F.count(F.lit(1)).alias("readings"), F.count(F.when(~F.col("all_tests_passed"), F.lit(1))).alias("failed")
     )
     day = F.floor(F.unix_timestamp("hour_start") / F.lit(86400)).cast("bigint")
-    added = added.withColumn("day", day)
-    existing = read_partitioned(spark, table, COUNTS_SCHEMA, "day", before=batch_id, only=_days(added))
-    merged = existing.unionByName(added).groupBy(*SERIES_KEYS, "hour_start", "day").agg(
-        F.sum("readings").alias("readings"), F.sum("failed").alias("failed")
-    )
-    replace_partitions(merged, table, "day", batch_id)
+    added = added.withColumn("day", day).persist()
+    try:
+        existing = read_partitioned(spark, table, COUNTS_SCHEMA, "day", before=batch_id, only=_days(added))
+        merged = existing.unionByName(added).groupBy(*SERIES_KEYS, "hour_start", "day").agg(
+            F.sum("readings").alias("readings"), F.sum("failed").alias("failed")
+        )
+        replace_partitions(merged, table, "day", batch_id)
+    finally:
+        added.unpersist()
 
 
 def _refresh_latest(spark, table: str, current_table: str, rows: DataFrame, batch_id: int) -> None:
